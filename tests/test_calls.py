@@ -1,0 +1,24 @@
+import pytest
+
+from tests.compare import assert_same, duck
+from tidewater.plans import calls, calls_sql
+
+CASES = {
+    "decode_call_messages": calls_sql.DECODE_CALL_MESSAGES_SQL,
+    "call_decode_rejects": calls_sql.CALL_DECODE_REJECTS_SQL,
+    "distinct_call_events": calls_sql.DISTINCT_CALL_EVENTS_SQL,
+    "hourly_counts_by_disposition": calls_sql.HOURLY_COUNTS_BY_DISPOSITION_SQL,
+    "hourly_call_counts": calls_sql.HOURLY_CALL_COUNTS_SQL,
+    "calls_without_code": calls_sql.CALLS_WITHOUT_CODE_SQL,
+    "latest_call_by_id": calls_sql.LATEST_CALL_BY_ID_SQL,
+    "late_call_drops": calls_sql.LATE_CALL_DROPS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    import os
+    tables = os.path.join(data_root, scale)
+    n = assert_same(getattr(calls, name)(spark, tables), duck(tables), CASES[name])
+    assert n > 0
