@@ -66,7 +66,7 @@ def valid_vehicle_id(train_id: str | Column, line: str | Column) -> Column:
     leading zero."""
     pattern = F.concat(F.lit("^"), F.upper(F.substring(_col(line), 1, 1)),
                        F.lit("L([0-9]{3}|[1-9][0-9]{3,})$"))
-    return F.coalesce(_col(train_id).rlike(pattern), F.lit(False))
+    return F.coalesce(F.regexp_like(_col(train_id), pattern), F.lit(False))
 
 
 def strict_timestamp(c: str | Column, fmt: str = CALL_TIME_FORMAT,

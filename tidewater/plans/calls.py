@@ -161,9 +161,9 @@ def replay_hourly_call_counts(messages: DataFrame, codes: DataFrame,
     """
     decoded = decode_calls(messages)
     rows = late_rows(decoded, per_trigger, delay).filter(~F.col("_late"))
-    final_mark = decoded.agg((F.max("call_date_time") - F.expr(f"INTERVAL {delay}")).alias("_final"))
+    final_mark = decoded.agg(F.max("call_date_time") - F.expr(f"INTERVAL {delay}")).scalar()
     counts = hourly_triple_counts(rows.select(*TRIPLE))
-    closed = counts.join(F.broadcast(final_mark), F.col("window.end") <= F.col("_final"), "left_semi")
+    closed = counts.filter(F.col("window.end") <= final_mark)
     return label_counts(closed, codes)
 
 
