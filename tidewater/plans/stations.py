@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import line_of, slug
+from tidewater.operators.graph import hop_distances
 from tidewater.operators.relational import checked_broadcast, first_by_key, latest_by_key
 from tidewater.schemas import ARRIVAL_TOPIC_PREFIX, LINES
 from tidewater.session import load, use_utc
@@ -86,6 +87,21 @@ def route_topology_by_name_from(stops: DataFrame) -> DataFrame:
                          "a_station_id", "b_station_id")
 
 
+def route_edges(stops: DataFrame) -> DataFrame:
+    """Undirected edges between neighbouring stations of every route."""
+    route = route_topology_from(stops)
+    return route.filter(F.col("b_station_id").isNotNull()).select(
+        F.col("station_id").alias("src"), F.col("b_station_id").alias("dst"))
+
+
+def hop_distances_from(stops: DataFrame) -> DataFrame:
+    """Fewest hops between connected stations; a station on several lines
+    is one node, so changing lines is free."""
+    hops = hop_distances(route_edges(stops))
+    return hops.select(F.col("source").cast("int").alias("from_station_id"),
+                       F.col("target").cast("int").alias("to_station_id"), "hops")
+
+
 def station_topics_from(stops: DataFrame) -> DataFrame:
     named = stops.filter(F.col("station_name").isNotNull()).select("station_id", "station_name").distinct()
     s = slug("station_name")
@@ -164,6 +180,11 @@ def station_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_topics_from(_stops(spark, tables_dir))
 
 
+def station_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest station-to-station hops across the whole network."""
+    return hop_distances_from(_stops(spark, tables_dir))
+
+
 def station_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station names that do not identify stations."""
     return station_name_conflicts_from(_stops(spark, tables_dir))
