@@ -1,0 +1,78 @@
+"""Every job with reference SQL matches it row for row, on the regular
+tables and on the copy with nulls, repeated rows and repeated keys."""
+
+import os
+
+import pytest
+
+from tests.compare import assert_same, duck
+from tidewater.plans import (arrivals, arrivals_sql, board, board_sql, calls, calls_sql, orders, orders_sql,
+                             ridership, ridership_sql, stations, stations_sql)
+
+CASES = {
+    "hourly_call_counts": (calls.hourly_call_counts, calls_sql.HOURLY_CALL_COUNTS_SQL),
+    "decode_call_messages": (calls.decode_call_messages, calls_sql.DECODE_CALL_MESSAGES_SQL),
+    "call_decode_rejects": (calls.call_decode_rejects, calls_sql.CALL_DECODE_REJECTS_SQL),
+    "distinct_call_events": (calls.distinct_call_events, calls_sql.DISTINCT_CALL_EVENTS_SQL),
+    "hourly_counts_by_disposition": (calls.hourly_counts_by_disposition,
+                                     calls_sql.HOURLY_COUNTS_BY_DISPOSITION_SQL),
+    "calls_without_code": (calls.calls_without_code, calls_sql.CALLS_WITHOUT_CODE_SQL),
+    "latest_call_by_id": (calls.latest_call_by_id, calls_sql.LATEST_CALL_BY_ID_SQL),
+    "late_call_drops": (calls.late_call_drops, calls_sql.LATE_CALL_DROPS_SQL),
+    "station_dimension": (stations.station_dimension, stations_sql.STATION_DIMENSION_SQL),
+    "station_dimension_strict": (stations.station_dimension_strict, stations_sql.STATION_DIMENSION_STRICT_SQL),
+    "station_change_records": (stations.station_change_records, stations_sql.STATION_CHANGE_RECORDS_SQL),
+    "route_topology": (stations.route_topology, stations_sql.ROUTE_TOPOLOGY_SQL),
+    "route_topology_by_name": (stations.route_topology_by_name, stations_sql.ROUTE_TOPOLOGY_BY_NAME_SQL),
+    "station_topics": (stations.station_topics, stations_sql.STATION_TOPICS_SQL),
+    "station_name_conflicts": (stations.station_name_conflicts, stations_sql.STATION_NAME_CONFLICTS_SQL),
+    "ridership_profile_misses": (stations.ridership_profile_misses, stations_sql.RIDERSHIP_PROFILE_MISSES_SQL),
+    "incremental_stop_ingest": (stations.incremental_stop_ingest, stations_sql.INCREMENTAL_STOP_INGEST_SQL),
+    "station_hop_distances": (stations.station_hop_distances, stations_sql.STATION_HOP_DISTANCES_SQL),
+    "train_occupancy": (arrivals.train_occupancy, arrivals_sql.TRAIN_OCCUPANCY_SQL),
+    "train_occupancy_as_of": (arrivals.train_occupancy_as_of, arrivals_sql.TRAIN_OCCUPANCY_AS_OF_SQL),
+    "unknown_station_arrivals": (arrivals.unknown_station_arrivals, arrivals_sql.UNKNOWN_STATION_ARRIVALS_SQL),
+    "known_station_arrivals": (arrivals.known_station_arrivals, arrivals_sql.KNOWN_STATION_ARRIVALS_SQL),
+    "arrivals_by_line": (arrivals.arrivals_by_line, arrivals_sql.ARRIVALS_BY_LINE_SQL),
+    "train_status_labels": (arrivals.train_status_labels, arrivals_sql.TRAIN_STATUS_LABELS_SQL),
+    "invalid_train_ids": (arrivals.invalid_train_ids, arrivals_sql.INVALID_TRAIN_IDS_SQL),
+    "out_of_order_arrivals": (arrivals.out_of_order_arrivals, arrivals_sql.OUT_OF_ORDER_ARRIVALS_SQL),
+    "hourly_arrivals_per_station": (arrivals.hourly_arrivals_per_station,
+                                    arrivals_sql.HOURLY_ARRIVALS_PER_STATION_SQL),
+    "merged_transit_feed": (arrivals.merged_transit_feed, arrivals_sql.MERGED_TRANSIT_FEED_SQL),
+    "redelivered_messages": (arrivals.redelivered_messages, arrivals_sql.REDELIVERED_MESSAGES_SQL),
+    "turnstile_summary": (ridership.turnstile_summary, ridership_sql.TURNSTILE_SUMMARY_SQL),
+    "turnstile_table_counts": (ridership.turnstile_table_counts, ridership_sql.TURNSTILE_TABLE_COUNTS_SQL),
+    "hourly_turnstile_counts": (ridership.hourly_turnstile_counts, ridership_sql.HOURLY_TURNSTILE_COUNTS_SQL),
+    "expected_entries": (ridership.expected_entries, ridership_sql.EXPECTED_ENTRIES_SQL),
+    "expected_entries_as_written": (ridership.expected_entries_as_written,
+                                    ridership_sql.EXPECTED_ENTRIES_AS_WRITTEN_SQL),
+    "observed_vs_expected_entries": (ridership.observed_vs_expected_entries,
+                                     ridership_sql.OBSERVED_VS_EXPECTED_ENTRIES_SQL),
+    "observed_hour_curve": (ridership.observed_hour_curve, ridership_sql.OBSERVED_HOUR_CURVE_SQL),
+    "current_weather": (board.current_weather, board_sql.CURRENT_WEATHER_SQL),
+    "status_board": (board.status_board, board_sql.STATUS_BOARD_SQL),
+    "sales_weekly_extract": (orders.sales_weekly_extract, orders_sql.SALES_WEEKLY_EXTRACT_SQL),
+    "returns_weekly_extract": (orders.returns_weekly_extract, orders_sql.RETURNS_WEEKLY_EXTRACT_SQL),
+    "stage_and_export_orders": (orders.stage_and_export_orders, orders_sql.STAGE_AND_EXPORT_ORDERS_SQL),
+    "weekly_extract_all_countries": (orders.weekly_extract_all_countries,
+                                     orders_sql.WEEKLY_EXTRACT_ALL_COUNTRIES_SQL),
+    "resent_order_rows": (orders.resent_order_rows, orders_sql.RESENT_ORDER_ROWS_SQL),
+}
+
+# The grid jobs are large at every scale; one scale is enough for them.
+HEAVY = {"expected_entries", "expected_entries_as_written", "station_hop_distances"}
+
+
+@pytest.fixture(scope="module")
+def connections(data_root):
+    return {scale: duck(os.path.join(data_root, scale)) for scale in ("sf0.01", "odd")}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, connections, name, scale):
+    if name in HEAVY and scale == "odd":
+        pytest.skip("grid job checked at sf0.01")
+    job, sql = CASES[name]
+    assert_same(job(spark, os.path.join(data_root, scale)), connections[scale], sql)
