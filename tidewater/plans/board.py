@@ -163,8 +163,8 @@ def current_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _feeds(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     use_utc(spark)
-    return [load(spark, tables_dir, t) for t in
-            ("transit_stops", "train_arrivals", "turnstile_entries", "weather_readings")]
+    return [load(spark, tables_dir, "transit_stops")] + [
+        load(spark, tables_dir, t) for t in ("train_arrivals", "turnstile_entries", "weather_readings")]
 
 
 def status_board(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,11 @@ def _parsed(messages: DataFrame) -> DataFrame:
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     ok = (F.col("value").isNotNull() & F.is_valid_utf8(text)
           & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
-    return messages.withColumn("_j", parsed).withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    # The parse runs inside a generator (one output row per message): the
+    # optimizer does not push filters on a generator's output below it, so
+    # each value is parsed once instead of once per predicate and column.
+    once = messages.select("*", F.explode(F.array(parsed)).alias("_j"))
+    return once.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
 def decode_calls(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
@@ -143,8 +147,13 @@ def late_rows(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER, delay
               size: str = DEFAULT_WINDOW, time_col: str = "call_date_time") -> DataFrame:
     """Decoded rows with their window end and the watermark of their batch,
     and a flag telling whether the stream drops them as late."""
-    numbered = batch_numbers(decoded.filter(F.col(time_col).isNotNull()), per_trigger)
-    marks = watermarks(decoded, per_trigger, delay, time_col)
+    # One exchange on the batch number feeds both the per-batch maxima and
+    # the rows joined to their watermark, so the feed is scanned and decoded
+    # once; a batch holds at most ``per_trigger`` rows per partition.
+    numbered = batch_numbers(decoded.filter(F.col(time_col).isNotNull()), per_trigger).repartition("_batch")
+    maxima = numbered.groupBy("_batch").agg(F.max(time_col).alias("_max"))
+    scanned = preceding_max(maxima, [], "_batch", "_max", "_seen")
+    marks = scanned.select("_batch", (F.col("_seen") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
     tagged = numbered.join(marks, "_batch", "left")
     window_end = F.window(time_col, size).end
     return (tagged.withColumn("window_end", window_end)

@@ -77,5 +77,5 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one feed table stored as ``<tables_dir>/<name>.parquet``."""
+    """Read one table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
