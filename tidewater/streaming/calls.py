@@ -1,0 +1,110 @@
+"""The streamed hourly call count with an exact lateness rule.
+
+A call row is late, and ignored, when its hour ended at or before the
+watermark in force when its micro-batch starts; an hour is emitted once,
+with its final count, when the watermark reaches its end.  Spark's built-in
+chained dedup and window aggregation filter late rows by the watermark of
+the previous batch (the one used for eviction lags by one batch), which
+lets rows through that this rule drops.  The count is therefore kept with
+``transformWithStateInPandas``: per (crime type, disposition, hour) the
+state holds the distinct call times seen, the handler drops rows by the
+current watermark, and an event-time timer at the hour's end emits the
+count and clears the state, so the state is bounded by the watermark.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from tidewater.functions.columns import window_bounds
+from tidewater.operators.relational import checked_broadcast
+from tidewater.plans.calls import DEFAULT_DELAY, MESSAGES_PER_TRIGGER, decode_calls
+from tidewater.schemas import CALL_TOPIC
+
+# The processor runs in Python workers; shipping its code by value lets the
+# stream run where this package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HOUR_MS = 3_600_000
+OUTPUT_SCHEMA = ("original_crime_type_name string, disposition string, window_start_ms bigint, "
+                 "count bigint")
+
+
+class DistinctTimesPerHour(StatefulProcessor):
+    """Counts distinct call times of one (type, disposition, hour) key."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getMapState("seen", "t bigint", "present boolean")
+        self.count = handle.getValueState("count", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        window_end = int(key[2]) + HOUR_MS
+        if window_end <= timerValues.getCurrentWatermarkInMs():
+            for _ in rows:
+                pass
+            return iter([])
+        n = self.count.get()[0] if self.count.exists() else 0
+        added = 0
+        for batch in rows:
+            for t in pd.unique(batch["t"]):
+                t = int(t)
+                if not self.seen.containsKey((t,)):
+                    self.seen.updateValue((t,), (True,))
+                    added += 1
+        if added:
+            if n == 0:
+                self.handle.registerTimer(window_end)
+            self.count.update((n + added,))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        n = self.count.get()[0] if self.count.exists() else 0
+        self.seen.clear()
+        self.count.clear()
+        if n == 0:
+            return iter([])
+        return iter([pd.DataFrame({"original_crime_type_name": [key[0]], "disposition": [key[1]],
+                                   "window_start_ms": [int(key[2])], "count": [int(n)]})])
+
+    def close(self) -> None:
+        pass
+
+
+def exact_hourly_counts(messages: DataFrame, codes: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """The labelled hourly count of a call-message stream, lateness judged by
+    the watermark in force at the start of each micro-batch."""
+    decoded = decode_calls(messages, keep=()).filter(F.col("call_date_time").isNotNull())
+    rows = decoded.withWatermark("call_date_time", delay).select(
+        "original_crime_type_name", "disposition",
+        (F.floor(F.unix_millis("call_date_time") / HOUR_MS) * HOUR_MS).cast("long").alias("window_start_ms"),
+        F.unix_micros("call_date_time").alias("t"))
+    counts = rows.groupBy("original_crime_type_name", "disposition", "window_start_ms").transformWithStateInPandas(
+        statefulProcessor=DistinctTimesPerHour(), outputStructType=OUTPUT_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
+    windows = counts.withColumn("window", F.struct(
+        F.timestamp_millis("window_start_ms").alias("start"),
+        F.timestamp_millis(F.col("window_start_ms") + HOUR_MS).alias("end")))
+    lookup = codes.select(F.col("disposition_code").alias("disposition"), "description")
+    joined = windows.join(checked_broadcast(lookup), "disposition", "inner")
+    return joined.select(*window_bounds("window"), "original_crime_type_name", "description", "count")
+
+
+def hourly_call_counts_exact_stream(spark: SparkSession, transport, codes: DataFrame, sink_path: str,
+                                    checkpoint: str, trigger: dict | None = None,
+                                    per_trigger: int = MESSAGES_PER_TRIGGER, delay: str = DEFAULT_DELAY,
+                                    topic: str = CALL_TOPIC, schema=None) -> StreamingQuery:
+    """Run ``exact_hourly_counts`` from the earliest offset into a Parquet
+    sink; restartable from ``checkpoint`` without loss or repeats."""
+    messages = transport.read_stream(spark, topic=topic, schema=schema, max_per_trigger=per_trigger)
+    result = exact_hourly_counts(messages, codes, delay)
+    writer = (result.writeStream.format("parquet").option("path", sink_path).outputMode("append")
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "3 seconds"})))
+    return writer.start()
