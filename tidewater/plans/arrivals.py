@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import display_label, enum_name, millis_time, valid_vehicle_id
+from tidewater.operators import avro
 from tidewater.operators import occupancy as occ
 from tidewater.operators.relational import known_keys, preceding_max
 from tidewater.plans.stations import station_records
@@ -109,6 +110,44 @@ def redeliveries(messages: DataFrame, feed: str, payload: list[str]) -> DataFram
                         F.col("_first.offset").alias("first_offset"))
 
 
+# Arrival value and key records, fields in record order.
+ARRIVAL_VALUE_RECORD = [("station_id", "int"), ("train_id", "string"), ("direction", "string"),
+                        ("line", "string"), ("train_status", "int"), ("prev_station_id", "nullable_int"),
+                        ("prev_direction", "nullable_string")]
+ARRIVAL_KEY_RECORD = [("key_ts", "long")]
+VALUE_SCHEMA_ID = 2
+KEY_SCHEMA_ID = 1
+
+
+def encode_arrivals(arrivals: DataFrame, value_id: int = VALUE_SCHEMA_ID, key_id: int = KEY_SCHEMA_ID,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Framed Avro arrival messages on each row's topic, keyed by key time.
+    Rows with a null in a non-union field are refused (see
+    ``refused_arrivals``)."""
+    ok = avro.required_present(ARRIVAL_VALUE_RECORD) & avro.required_present(ARRIVAL_KEY_RECORD)
+    framed = avro.with_frame(arrivals.filter(ok), ARRIVAL_KEY_RECORD, key_id, "key")
+    framed = avro.with_frame(framed, ARRIVAL_VALUE_RECORD, value_id, "value")
+    return framed.select("topic", "key", "value", *keep)
+
+
+def refused_arrivals(arrivals: DataFrame) -> DataFrame:
+    ok = avro.required_present(ARRIVAL_VALUE_RECORD) & avro.required_present(ARRIVAL_KEY_RECORD)
+    return arrivals.filter(~ok)
+
+
+def decode_arrivals(messages: DataFrame, value_ids: tuple[int, ...] = (VALUE_SCHEMA_ID,),
+                    key_ids: tuple[int, ...] = (KEY_SCHEMA_ID,)) -> DataFrame:
+    """Typed arrival rows from framed Avro messages.  Each message gets a
+    status: 'ok' with its fields, or 'bad_frame', 'unknown_schema' or
+    'bad_body' (value frame checked first, then key) with null fields, so
+    bad messages are set aside with their envelope rather than dropped."""
+    keep = [("topic", "string"), ("partition", "int"), ("offset", "bigint")]
+    frames = [("value", ARRIVAL_VALUE_RECORD, ""), ("key", ARRIVAL_KEY_RECORD, "")]
+    decoded = avro.decode_frames(messages, keep, frames, {"value": value_ids, "key": key_ids})
+    return decoded.select("topic", "partition", "offset", "status", "key_ts",
+                          *[name for name, _ in ARRIVAL_VALUE_RECORD])
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the feed tables.
 
@@ -191,6 +230,11 @@ def merged_transit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dispatch(merge_feeds(*feeds)).select(*envelope, "kind")
 
 
+def encode_framed_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every encodable arrival row as a framed Avro message."""
+    return encode_arrivals(_arrivals(spark, tables_dir))
+
+
 REDELIVERY_PAYLOADS = {
     "train_arrivals": ["station_id", "train_id", "direction", "line", "train_status",
                        "prev_station_id", "prev_direction"],
