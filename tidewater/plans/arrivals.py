@@ -97,8 +97,11 @@ def redeliveries(messages: DataFrame, feed: str, payload: list[str]) -> DataFram
     """
     copy_key = ["topic", "key_ts", *payload]
     firsts = messages.groupBy(*copy_key).agg(
-        F.min(F.struct("partition", "offset")).alias("_first"))
-    firsts = firsts.select(*[F.col(c).alias(f"_k_{c}") for c in copy_key], "_first")
+        F.min(F.struct("partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    # Only groups with a second copy can hold a redelivery; the join meets
+    # those few groups instead of one group per message.
+    firsts = firsts.filter(F.col("_copies") > 1).select(
+        *[F.col(c).alias(f"_k_{c}") for c in copy_key], "_first")
     cond = None
     for c in copy_key:
         term = messages[c].eqNullSafe(firsts[f"_k_{c}"])

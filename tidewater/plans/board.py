@@ -61,13 +61,15 @@ def assemble_board(stations: DataFrame, platforms: DataFrame, totals: DataFrame,
     # The board is one row per dimension row, a bounded table; one ordered
     # window over it gives the display rank.
     rank = F.row_number().over(Window.orderBy(_line_rank(F.col("line")), "order", "station_id"))
+    # One scalar subquery for both weather fields, so the feed is read once.
+    now = weather.select(F.struct("temperature_display", "status_label")).scalar()
     return board.select(
         rank.cast("int").alias("board_rank"), "line", line_color("line").alias("color"), "station_id",
         "station_name", "order", platform_cell("train_a").alias("train_a"),
         platform_cell("train_b").alias("train_b"),
         F.coalesce(F.col("_entries"), F.lit(0)).cast("long").alias("entries"),
-        weather.select("temperature_display").scalar().alias("temperature"),
-        weather.select("status_label").scalar().alias("weather"))
+        now.getField("temperature_display").alias("temperature"),
+        now.getField("status_label").alias("weather"))
 
 
 def board_from(stops: DataFrame, arrivals: DataFrame, entries: DataFrame, weather: DataFrame) -> DataFrame:
