@@ -229,15 +229,24 @@ def latest_call_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["timestamp", "partition", "offset"], values=values)
 
 
+# HLL sketch size, log2 of the register count: about 0.4% standard error.
+SKETCH_LG_K = 16
+
+
 def approx_hourly_distinct_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct crime ids per clock hour (HyperLogLog++ sketches,
-    about 1% standard error, merged map-side)."""
+    """Approximate distinct crime ids per clock hour.
+
+    One mergeable HLL sketch per hour, built map-side and unioned after
+    the shuffle, so no id list is ever gathered.  The sketch keeps exact
+    coupon lists while an hour is small and switches to 2^16 registers
+    (about 0.4% standard error) when it grows.
+    """
     decoded = decode_calls(_messages(spark, tables_dir), keep=())
     rows = decoded.filter(F.col("call_date_time").isNotNull() & F.col("crime_id").isNotNull())
     per_hour = rows.groupBy(F.window("call_date_time", DEFAULT_WINDOW).alias("w")).agg(
-        F.approx_count_distinct("crime_id", 0.01).alias("n"))
+        F.hll_sketch_agg("crime_id", SKETCH_LG_K).alias("sketch"))
     return per_hour.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           F.col("n").cast("double").alias("distinct_calls"))
+                           F.hll_sketch_estimate("sketch").cast("double").alias("distinct_calls"))
 
 
 def call_arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
