@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidewater.plans import arrivals, board, ridership
@@ -121,3 +123,38 @@ def test_weather_stream_keeps_latest(spark, sf0001):
     streamed = state.read(spark).select("temperature", "status").collect()
     batch = board.current_weather(spark, sf0001).select("temperature", "status").collect()
     assert streamed == batch
+
+
+def test_live_board_equals_batch_board(spark, sf0001):
+    from tidewater.streaming.board import board_from_state, refresh_board, require_feeds
+
+    base = fresh_dir()
+    transport = FileTransport(f"{base}/feed")
+    with pytest.raises(RuntimeError):
+        require_feeds(spark, transport)
+    schemas = {}
+    for table in ("train_arrivals", "turnstile_entries", "weather_readings"):
+        rows = load(spark, sf0001, table)
+        schemas[table] = rows.schema
+        for lo in range(0, 5000, 1500):
+            transport.write(rows.filter((F.col("offset") >= lo) & (F.col("offset") < lo + 1500)).coalesce(1))
+    require_feeds(spark, transport)
+    stops = load(spark, sf0001, "transit_stops")
+    occupancy, totals, weather = (jobs.occupancy_state(f"{base}/occupancy"), jobs.turnstile_state(f"{base}/totals"),
+                                  jobs.weather_state(f"{base}/weather"))
+    queries = [
+        jobs.occupancy_stream(spark, transport, arrivals.registered_stations(stops), occupancy,
+                              f"{base}/c1", trigger=AVAILABLE_NOW, max_per_trigger=2,
+                              schema=schemas["train_arrivals"]),
+        jobs.turnstile_totals_stream(spark, transport, totals, f"{base}/c2", trigger=AVAILABLE_NOW,
+                                     max_per_trigger=2, schema=schemas["turnstile_entries"]),
+        jobs.weather_stream(spark, transport, weather, f"{base}/c3", trigger=AVAILABLE_NOW,
+                            schema=schemas["weather_readings"]),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    live = sorted(map(tuple, board_from_state(spark, stops, occupancy, totals, weather).collect()), key=str)
+    batch = sorted(map(tuple, board.status_board(spark, sf0001).collect()), key=str)
+    assert live == batch
+    refresh_board(spark, stops, occupancy, totals, weather, f"{base}/snapshots")
+    assert spark.read.parquet(f"{base}/snapshots").count() == len(batch)
