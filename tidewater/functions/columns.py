@@ -82,6 +82,11 @@ def millis_time(c: str | Column) -> Column:
     return F.timestamp_millis(_col(c))
 
 
+def message_key(time_col: str | Column) -> Column:
+    """Message key record ``{timestamp: epoch milliseconds}`` of a time."""
+    return F.struct(F.unix_millis(_col(time_col)).alias("timestamp"))
+
+
 def window_bounds(window: str | Column = "window") -> list[Column]:
     """Window start and end as 'yyyy-MM-dd HH:mm:ss' text."""
     w = _col(window)

@@ -76,6 +76,12 @@ def encode_calls(calls: DataFrame, topic: str) -> DataFrame:
                         F.encode(value, "UTF-8").alias("value"))
 
 
+def publish_calls(transport, calls: DataFrame, topic: str) -> None:
+    """Publish typed call rows (from a table or a JSON array file read with
+    the call schema) to ``topic`` in one bulk write."""
+    transport.write(encode_calls(calls, topic), topic)
+
+
 def distinct_triples(decoded: DataFrame, columns: Sequence[str] = TRIPLE) -> DataFrame:
     """Distinct (type, disposition, time) combinations; null is a value.
     The call id is deliberately not part of the key."""

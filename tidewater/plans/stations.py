@@ -15,6 +15,7 @@ from tidewater.operators.graph import hop_distances
 from tidewater.operators.relational import checked_broadcast, first_by_key, latest_by_key
 from tidewater.schemas import ARRIVAL_TOPIC_PREFIX, LINES
 from tidewater.session import load, use_utc
+from tidewater.sources.tables import ingest_increment
 
 STATION_COLUMNS = ["station_id", "station_name", "order", "line"]
 
@@ -141,6 +142,32 @@ def stop_increment(stops: DataFrame, after: int | None) -> tuple[DataFrame, Data
     return rows, mark
 
 
+def ingest_stations(spark: SparkSession, source: DataFrame, marks, dimension_root: str, version: int,
+                    transport=None, topic: str = "transit.stations.transformed") -> int:
+    """One run of the stop ingest: read the stop rows above the saved mark,
+    publish their station records as JSON (when a transport is given),
+    merge them into the dimension and write it as ``version``; the mark is
+    saved after the write.  Returns the new mark.
+
+    Each version is a new folder, so a reader of the previous version is
+    never disturbed; rerunning an increment leaves the same dimension.
+    """
+    cols = ["line", "station_id", "station_name", "order", "stop_id"]
+    previous = f"{dimension_root}/version={version - 1}"
+
+    def write(increment: DataFrame) -> None:
+        records = station_records(increment)
+        if transport is not None:
+            value = F.encode(F.to_json(F.struct(*STATION_COLUMNS)), "UTF-8")
+            transport.write(records.select(F.lit(None).cast("binary").alias("key"), value.alias("value")), topic)
+        stored = (spark.read.parquet(previous).select(*cols) if version > 0
+                  else spark.createDataFrame([], "line string, station_id int, station_name string, "
+                                                 "order int, stop_id int"))
+        merge_stations(stored, records).write.parquet(f"{dimension_root}/version={version}")
+
+    return ingest_increment(source, "stop_id", marks.load("transit_stops"), write, marks, "transit_stops")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the feed tables.
 
