@@ -28,15 +28,16 @@ MESSAGES_PER_TRIGGER = 200
 
 # Every field is read as text; call_date_time is parsed afterwards so that a
 # bad date only nulls that field.  The extra column catches undecodable text.
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in CALL_FIELDS]
-    + [T.StructField("_corrupt", T.StringType())]
-)
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
+def _parse_schema(fields: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in fields]
+                        + [T.StructField("_corrupt", T.StringType())])
+
+
+def _parsed(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA,
+    parsed = F.from_json(text, _parse_schema(fields),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     ok = (F.col("value").isNotNull() & F.is_valid_utf8(text)
           & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
@@ -47,18 +48,21 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return once.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
-def decode_calls(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
+def decode_calls(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset"),
+                 fields: Sequence[str] = CALL_FIELDS) -> DataFrame:
     """Typed call rows from call messages, with the envelope columns ``keep``.
 
     A message decodes when its value is valid UTF-8 holding one JSON object.
     Unknown fields are ignored, missing or null fields are null, strings are
     kept exactly, and call_date_time is a UTC timestamp only when written as
     yyyy-MM-ddTHH:mm:ss.SSS.  Messages that do not decode give no row; see
-    ``call_rejects``.
+    ``call_rejects``.  ``fields`` narrows the columns extracted; the whole
+    text is still checked, so the same messages decode.
     """
-    fields = [strict_timestamp(F.col("_j.call_date_time")).alias(n) if n == "call_date_time"
-              else F.col(f"_j.{n}").alias(n) for n in CALL_FIELDS]
-    return _parsed(messages).filter(F.col("_ok")).select(*keep, *fields)
+    fields = [n for n in CALL_FIELDS if n in fields]
+    columns = [strict_timestamp(F.col("_j.call_date_time")).alias(n) if n == "call_date_time"
+               else F.col(f"_j.{n}").alias(n) for n in fields]
+    return _parsed(messages, fields).filter(F.col("_ok")).select(*keep, *columns)
 
 
 def call_rejects(messages: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def label_counts(counts: DataFrame, codes: DataFrame) -> DataFrame:
 
 def hourly_call_counts_from(messages: DataFrame, codes: DataFrame, delay: str | None = None) -> DataFrame:
     """The hourly call count over a message DataFrame (batch or stream)."""
-    return label_counts(hourly_triple_counts(decode_calls(messages, keep=()), delay=delay), codes)
+    return label_counts(hourly_triple_counts(decode_calls(messages, keep=(), fields=TRIPLE), delay=delay), codes)
 
 
 def unlabelled_dispositions(decoded: DataFrame, codes: DataFrame) -> DataFrame:
@@ -203,13 +207,13 @@ def call_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_call_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (crime type, disposition, call time) over decoded calls."""
-    return distinct_triples(decode_calls(_messages(spark, tables_dir), keep=()))
+    return distinct_triples(decode_calls(_messages(spark, tables_dir), keep=(), fields=TRIPLE))
 
 
 def hourly_counts_by_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly distinct-triple counts per crime type and raw disposition,
     before the lookup, so unknown and null codes stay visible."""
-    counts = hourly_triple_counts(decode_calls(_messages(spark, tables_dir), keep=()))
+    counts = hourly_triple_counts(decode_calls(_messages(spark, tables_dir), keep=(), fields=TRIPLE))
     return counts.select(*window_bounds("window"), "original_crime_type_name", "disposition", "count")
 
 
@@ -222,7 +226,7 @@ def hourly_call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calls_without_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispositions the code table cannot label and the calls they lose."""
-    decoded = decode_calls(_messages(spark, tables_dir), keep=())
+    decoded = decode_calls(_messages(spark, tables_dir), keep=(), fields=["disposition"])
     return unlabelled_dispositions(decoded, load(spark, tables_dir, "disposition_codes"))
 
 
@@ -247,7 +251,7 @@ def approx_hourly_distinct_calls(spark: SparkSession, tables_dir: str) -> DataFr
     coupon lists while an hour is small and switches to 2^16 registers
     (about 0.4% standard error) when it grows.
     """
-    decoded = decode_calls(_messages(spark, tables_dir), keep=())
+    decoded = decode_calls(_messages(spark, tables_dir), keep=(), fields=["crime_id", "call_date_time"])
     rows = decoded.filter(F.col("call_date_time").isNotNull() & F.col("crime_id").isNotNull())
     per_hour = rows.groupBy(F.window("call_date_time", DEFAULT_WINDOW).alias("w")).agg(
         F.hll_sketch_agg("crime_id", SKETCH_LG_K).alias("sketch"))
@@ -258,7 +262,7 @@ def approx_hourly_distinct_calls(spark: SparkSession, tables_dir: str) -> DataFr
 def call_arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily message counts and approximate 50/90/99% quantiles of how long
     after the call each message reached the broker, in seconds."""
-    decoded = decode_calls(_messages(spark, tables_dir), keep=("timestamp",))
+    decoded = decode_calls(_messages(spark, tables_dir), keep=("timestamp",), fields=["call_date_time"])
     rows = decoded.filter(F.col("call_date_time").isNotNull())
     delay = (F.unix_micros("timestamp") - F.unix_micros("call_date_time")) / F.lit(1_000_000.0)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], 10000)
@@ -270,7 +274,8 @@ def call_arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def late_call_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded calls that the streamed hourly count ignores as late."""
-    rows = late_rows(decode_calls(_messages(spark, tables_dir))).filter(F.col("_late"))
+    decoded = decode_calls(_messages(spark, tables_dir), fields=["crime_id", "call_date_time"])
+    rows = late_rows(decoded).filter(F.col("_late"))
     lateness = F.unix_seconds("watermark") - F.unix_seconds("call_date_time")
     return rows.select("topic", "partition", "offset", "crime_id", "call_date_time", "window_end",
                        lateness.alias("lateness_seconds"))

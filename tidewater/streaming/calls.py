@@ -81,7 +81,8 @@ class DistinctTimesPerHour(StatefulProcessor):
 def exact_hourly_counts(messages: DataFrame, codes: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """The labelled hourly count of a call-message stream, lateness judged by
     the watermark in force at the start of each micro-batch."""
-    decoded = decode_calls(messages, keep=()).filter(F.col("call_date_time").isNotNull())
+    decoded = decode_calls(messages, keep=(), fields=["original_crime_type_name", "disposition", "call_date_time"])
+    decoded = decoded.filter(F.col("call_date_time").isNotNull())
     rows = decoded.withWatermark("call_date_time", delay).select(
         "original_crime_type_name", "disposition",
         (F.floor(F.unix_millis("call_date_time") / HOUR_MS) * HOUR_MS).cast("long").alias("window_start_ms"),
