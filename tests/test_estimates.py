@@ -64,3 +64,41 @@ def test_forecast_matches_day_type_means(spark, data_root):
             assert abs(row.forecast_entries - want) < 1e-9
         else:
             assert kind(target) not in days_of
+
+
+def test_headways_match_sorted_differences(spark, data_root):
+    from tidewater.plans import arrivals
+
+    tables = os.path.join(data_root, "odd")
+    stops = load(spark, tables, "transit_stops").toPandas()
+    stops = stops.assign(line=["red" if r is True else "blue" if b is True else "green"
+                               for r, b in zip(stops["red"], stops["blue"])])
+    known = set(zip(stops["line"], stops["station_id"]))
+    rows = load(spark, tables, "train_arrivals").toPandas()
+    rows = rows[rows["line"].isin(["red", "blue", "green"])]
+    rows = rows[[(a, b) in known for a, b in zip(rows["line"], rows["station_id"])]]
+    rows = rows.assign(direction=["a" if d == "a" else "b" for d in rows["direction"]])
+    rows = rows.sort_values(["key_ts", "topic", "partition", "offset"])
+    rows = rows.drop_duplicates(["line", "station_id", "direction", "train_id", "key_ts"])
+    rows["gap"] = rows.groupby(["line", "station_id", "direction"])["key_ts"].diff() / 1000.0
+    rows["hour"] = pd.to_datetime(rows["key_ts"], unit="ms").dt.floor("h")
+    want = rows.groupby(["line", "station_id", "direction", "hour"]).agg(
+        arrivals=("key_ts", "size"), mean_gap_s=("gap", "mean"), max_gap_s=("gap", "max"))
+    got = arrivals.platform_headways(spark, tables).toPandas().set_index(
+        ["line", "station_id", "direction", "window_start"])
+    assert len(got) == len(want)
+    for key, row in want.iterrows():
+        g = got.loc[key]
+        assert g["arrivals"] == row["arrivals"]
+        for col in ("mean_gap_s", "max_gap_s"):
+            assert (pd.isna(g[col]) and pd.isna(row[col])) or abs(g[col] - row[col]) < 1e-6
+
+
+def test_type_variants_group_spellings(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    names = decoded_calls(spark, tables)["original_crime_type_name"].dropna()
+    per = names.groupby([names.str.strip(" ").str.lower(), names]).size()
+    shared = {n for n, group in per.groupby(level=0) if len(group) > 1}
+    want = {(n, v): c for (n, v), c in per.items() if n in shared}
+    got = {(r.normalized_type, r.variant): r.calls for r in calls.call_type_variants(spark, tables).collect()}
+    assert got == want

@@ -108,10 +108,23 @@ def preceding_max(df: DataFrame, group_cols: Sequence[str], order_col: str, valu
     return joined.withColumn(out_col, F.greatest("_within", "_before")).drop("_blk", "_within", "_before")
 
 
-def null_safe_join_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition that treats nulls as equal on every column."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def previous_in_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
+                      bucket: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: ``value`` of the row before each row of its key in
+    ``order_by`` order (null for the first).
+
+    ``bucket`` must rise with the order (a day of the time column).  The
+    lag runs in windows per (key, bucket), so a busy key is split over
+    buckets; each bucket's first row takes the last row of the nearest
+    earlier bucket, found from one row per (key, bucket).
+    """
+    keys, order_by = list(keys), list(order_by)
+    tagged = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
+    tagged = tagged.withColumn(out_col, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    lasts = tagged.groupBy(*keys, "_bucket").agg(F.max_by(F.col(value), F.struct(*order_by)).alias("_last"))
+    carry = Window.partitionBy(*keys).orderBy("_bucket")
+    lasts = lasts.withColumn("_carried", F.lag("_last").over(carry)).drop("_last")
+    joined = tagged.join(lasts, [*keys, "_bucket"], "left")
+    fixed = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col(out_col))
+    return joined.withColumn(out_col, fixed).drop("_bucket", "_first", "_carried")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import display_label, enum_name, millis_time, valid_vehicle_id
 from tidewater.operators import avro
 from tidewater.operators import occupancy as occ
-from tidewater.operators.relational import known_keys, preceding_max
+from tidewater.functions.columns import platform_side
+from tidewater.operators.relational import known_keys, preceding_max, previous_in_order
 from tidewater.plans.stations import station_records
 from tidewater.schemas import (ARRIVAL_TOPIC_PATTERN, LINES, TRANSIT_TOPIC_PATTERN, TURNSTILE_TOPIC,
                                WEATHER_TOPIC)
@@ -66,6 +67,29 @@ def hourly_arrivals(arrivals: DataFrame) -> DataFrame:
                            F.col("w.end").alias("window_end"), "arrivals", "trains")
 
 
+def headways(arrivals: DataFrame, stations: DataFrame) -> DataFrame:
+    """Seconds between consecutive train arrivals at each platform, summed
+    up per clock hour of the arrival: a measure of service regularity.
+
+    Arrivals are taken on the three lines at registered stations, copies
+    of one arrival (same platform, train and key time) counted once, in key
+    order.  The previous arrival is found per platform and day, and each
+    day's first arrival looks back to the day before, so a busy platform
+    is never a single task.
+    """
+    rows = known_keys(occ.on_known_lines(arrivals), stations, ["line", "station_id"])
+    rows = rows.withColumn("direction", platform_side("direction"))
+    rows = rows.dropDuplicates(["line", "station_id", "direction", "train_id", "key_ts"])
+    rows = rows.withColumn("_t", millis_time("key_ts"))
+    ordered = previous_in_order(rows, ["line", "station_id", "direction"], ["key_ts", "topic", "partition", "offset"],
+                                "key_ts", F.to_date("_t"), "_prev")
+    gap = (F.col("key_ts") - F.col("_prev")) / F.lit(1000.0)
+    per_hour = ordered.groupBy("line", "station_id", "direction", F.window("_t", "60 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("arrivals"), F.avg(gap).alias("mean_gap_s"), F.max(gap).alias("max_gap_s"))
+    return per_hour.select("line", "station_id", "direction", F.col("w.start").alias("window_start"),
+                           F.col("w.end").alias("window_end"), "arrivals", "mean_gap_s", "max_gap_s")
+
+
 def topic_kind() -> F.Column:
     topic = F.col("topic")
     return (F.when(topic.rlike(ARRIVAL_TOPIC_PATTERN), F.lit("arrival"))
@@ -224,6 +248,11 @@ def hourly_arrivals_per_station(spark: SparkSession, tables_dir: str) -> DataFra
     return hourly_arrivals(_arrivals(spark, tables_dir))
 
 
+def platform_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals and gaps between them per platform and clock hour."""
+    return headways(_arrivals(spark, tables_dir), _stations(spark, tables_dir))
+
+
 def merged_transit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All transit envelopes as one feed, each tagged with its handler."""
     use_utc(spark)

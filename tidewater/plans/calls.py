@@ -137,6 +137,19 @@ def unlabelled_dispositions(decoded: DataFrame, codes: DataFrame) -> DataFrame:
     return per_value.join(checked_broadcast(lookup), "disposition", "left_anti")
 
 
+def type_variants(decoded: DataFrame) -> DataFrame:
+    """Crime type names that differ only in case or surrounding blanks,
+    each variant with its decoded calls.  Such variants split one type over
+    several rows of the hourly count."""
+    named = decoded.filter(F.col("original_crime_type_name").isNotNull())
+    norm = F.lower(F.trim(F.col("original_crime_type_name")))
+    per_variant = named.groupBy(norm.alias("normalized_type"), F.col("original_crime_type_name").alias("variant")) \
+        .agg(F.count(F.lit(1)).alias("calls"))
+    shared = (per_variant.groupBy("normalized_type").agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select("normalized_type"))
+    return per_variant.join(shared, "normalized_type", "left_semi")
+
+
 def batch_numbers(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER) -> DataFrame:
     """Micro-batch number of each message when a stream reads at most
     ``per_trigger`` offsets of each partition per trigger from the start."""
@@ -281,6 +294,12 @@ def late_call_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
                        lateness.alias("lateness_seconds"))
 
 
+def call_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crime type spellings that the exact-text counts keep apart."""
+    decoded = decode_calls(_messages(spark, tables_dir), keep=(), fields=["original_crime_type_name"])
+    return type_variants(decoded)
+
+
 REPLAY_TOPIC = "muni.police.service_calls.replay"
 
 
