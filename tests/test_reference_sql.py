@@ -19,6 +19,8 @@ CASES = {
     "calls_without_code": (calls.calls_without_code, calls_sql.CALLS_WITHOUT_CODE_SQL),
     "latest_call_by_id": (calls.latest_call_by_id, calls_sql.LATEST_CALL_BY_ID_SQL),
     "late_call_drops": (calls.late_call_drops, calls_sql.LATE_CALL_DROPS_SQL),
+    "call_type_variants": (calls.call_type_variants, calls_sql.CALL_TYPE_VARIANTS_SQL),
+    "platform_headways": (arrivals.platform_headways, arrivals_sql.PLATFORM_HEADWAYS_SQL),
     "station_dimension": (stations.station_dimension, stations_sql.STATION_DIMENSION_SQL),
     "station_dimension_strict": (stations.station_dimension_strict, stations_sql.STATION_DIMENSION_STRICT_SQL),
     "station_change_records": (stations.station_change_records, stations_sql.STATION_CHANGE_RECORDS_SQL),

@@ -122,3 +122,24 @@ REDELIVERED_MESSAGES_SQL = "\nUNION ALL\n".join([
     _redeliveries("turnstile_entries", "station_id, station_name, line"),
     _redeliveries("weather_readings", "temperature, status"),
 ])
+
+PLATFORM_HEADWAYS_SQL = f"""
+WITH {EVENTS_SQL},
+kept AS (
+  SELECT line, station_id, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END AS direction, train_id, key_ts,
+         topic, "partition", "offset",
+         row_number() OVER (PARTITION BY line, station_id, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END,
+                                         train_id, key_ts
+                            ORDER BY topic, "partition", "offset") AS copy
+  FROM msgs m
+  WHERE EXISTS (SELECT 1 FROM known k WHERE k.line = m.line AND k.station_id = m.station_id)
+),
+gaps AS (
+  SELECT *, (key_ts - lag(key_ts) OVER (PARTITION BY line, station_id, direction
+                                         ORDER BY key_ts, topic, "partition", "offset")) / 1000.0 AS gap
+  FROM kept WHERE copy = 1
+)
+SELECT line, station_id, direction, make_timestamp((key_ts // 3600000) * 3600000000) AS window_start,
+       make_timestamp((key_ts // 3600000 + 1) * 3600000000) AS window_end, count(*) AS arrivals,
+       avg(gap) AS mean_gap_s, max(gap) AS max_gap_s
+FROM gaps GROUP BY ALL"""

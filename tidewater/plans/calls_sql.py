@@ -127,3 +127,12 @@ SELECT strftime(ws, '%Y-%m-%d %H:%M:%S') AS "start",
        original_crime_type_name, c.description, n AS "count"
 FROM counts JOIN disposition_codes c ON counts.disposition = c.disposition_code
 WHERE ws + INTERVAL 1 HOUR <= (SELECT max(call_date_time) - INTERVAL 10 MINUTE FROM rows)"""
+
+CALL_TYPE_VARIANTS_SQL = f"""WITH {DECODED_CALLS_SQL},
+per_variant AS (
+  SELECT lower(trim(original_crime_type_name)) AS normalized_type, original_crime_type_name AS variant,
+         count(*) AS calls
+  FROM decoded WHERE original_crime_type_name IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM per_variant
+WHERE normalized_type IN (SELECT normalized_type FROM per_variant GROUP BY 1 HAVING count(*) > 1)"""
