@@ -269,3 +269,10 @@ def test_preceding_max_matches_running_max(spark, block):
         seq = values if g == "p" else values[::-1]
         for i in range(len(seq)):
             assert got[(g, i)] == (max(seq[:i]) if i else None)
+
+
+def test_message_key_holds_epoch_millis(spark):
+    from tidewater.functions.columns import message_key
+
+    df = spark.createDataFrame([(ts("2025-09-01 00:00:01.5"),)], "t timestamp")
+    assert df.select(message_key("t").alias("k")).first().k.timestamp == 1756684801500

@@ -78,3 +78,13 @@ def test_job_matches_reference_sql(spark, data_root, connections, name, scale):
         pytest.skip("grid job checked at sf0.01")
     job, sql = CASES[name]
     assert_same(job(spark, os.path.join(data_root, scale)), connections[scale], sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_replay_of_the_stream_matches_reference_sql(spark, data_root, connections, scale):
+    from tidewater.session import load
+
+    tables = os.path.join(data_root, scale)
+    replayed = calls.replay_hourly_call_counts(load(spark, tables, "call_messages"),
+                                               load(spark, tables, "disposition_codes"))
+    assert_same(replayed, connections[scale], calls_sql.HOURLY_CALL_COUNTS_STREAMED_SQL)

@@ -78,12 +78,6 @@ def unknown_keys(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup_join(df, dim.select(*on).distinct(), list(on), "left_anti")
 
 
-def window_count(df: DataFrame, time_col: str, keys: Sequence[str], size: str = "60 minutes",
-                 name: str = "count") -> DataFrame:
-    """Rows per key and epoch-aligned tumbling window ``[start, end)``."""
-    return df.groupBy(F.window(time_col, size).alias("window"), *keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def preceding_max(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
                   out_col: str, block: int = 1 << 16) -> DataFrame:
     """Add ``out_col``: the max of ``value_col`` over the rows before each row

@@ -20,7 +20,6 @@ from tidewater.operators.relational import checked_broadcast, latest_by_key, pre
 from tidewater.schemas import CALL_FIELDS, CALL_TIME_FORMAT
 from tidewater.session import load, use_utc
 
-ENVELOPE_COLUMNS = ["topic", "partition", "offset"]
 TRIPLE = ["original_crime_type_name", "disposition", "call_date_time"]
 DEFAULT_DELAY = "10 minutes"
 DEFAULT_WINDOW = "60 minutes"
@@ -156,16 +155,6 @@ def batch_numbers(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER) -
     return decoded.withColumn("_batch", F.floor(F.col("offset") / F.lit(per_trigger)).cast("long"))
 
 
-def watermarks(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER,
-               delay: str = DEFAULT_DELAY, time_col: str = "call_date_time") -> DataFrame:
-    """Watermark in force when each micro-batch starts: the greatest event
-    time of all earlier batches minus ``delay``; null before any."""
-    numbered = batch_numbers(decoded.filter(F.col(time_col).isNotNull()), per_trigger)
-    maxima = numbered.groupBy("_batch").agg(F.max(time_col).alias("_max"))
-    scanned = preceding_max(maxima, [], "_batch", "_max", "_seen")
-    return scanned.select("_batch", (F.col("_seen") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
-
-
 def late_rows(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER, delay: str = DEFAULT_DELAY,
               size: str = DEFAULT_WINDOW, time_col: str = "call_date_time") -> DataFrame:
     """Decoded rows with their window end and the watermark of their batch,
