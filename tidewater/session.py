@@ -48,8 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when the session names none, as in local tests, a private folder is made
-    and registered as the checkpoint dir.
+    a local session that names none, as in tests, gets a private folder made
+    and registered as its checkpoint dir; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     key = id(sc)
     if key not in _own_root:
         _own_root[key] = tempfile.mkdtemp(prefix="tidewater-")
