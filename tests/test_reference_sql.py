@@ -54,6 +54,7 @@ CASES = {
     "observed_hour_curve": (ridership.observed_hour_curve, ridership_sql.OBSERVED_HOUR_CURVE_SQL),
     "current_weather": (board.current_weather, board_sql.CURRENT_WEATHER_SQL),
     "status_board": (board.status_board, board_sql.STATUS_BOARD_SQL),
+    "status_board_hourly_history": (board.status_board_hourly_history, board_sql.STATUS_BOARD_HOURLY_HISTORY_SQL),
     "sales_weekly_extract": (orders.sales_weekly_extract, orders_sql.SALES_WEEKLY_EXTRACT_SQL),
     "returns_weekly_extract": (orders.returns_weekly_extract, orders_sql.RETURNS_WEEKLY_EXTRACT_SQL),
     "stage_and_export_orders": (orders.stage_and_export_orders, orders_sql.STAGE_AND_EXPORT_ORDERS_SQL),
