@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +83,22 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Run the block with ``spark.sql.shuffle.partitions`` set to ``n``.
+
+    A stream fixes its number of state partitions when it first starts and
+    keeps it in its checkpoint, so starting a stream inside this block
+    sizes its state for good.  ``None`` leaves the setting alone.
+    """
+    if n is None:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -27,6 +27,7 @@ from tidewater.functions.columns import window_bounds
 from tidewater.operators.relational import checked_broadcast
 from tidewater.plans.calls import DEFAULT_DELAY, MESSAGES_PER_TRIGGER, decode_calls
 from tidewater.schemas import CALL_TOPIC
+from tidewater.streaming.jobs import CALL_TRIGGER, start
 
 # The processor runs in Python workers; shipping its code by value lets the
 # stream run where this package is not installed on the executors.
@@ -101,11 +102,12 @@ def exact_hourly_counts(messages: DataFrame, codes: DataFrame, delay: str = DEFA
 def hourly_call_counts_exact_stream(spark: SparkSession, transport, codes: DataFrame, sink_path: str,
                                     checkpoint: str, trigger: dict | None = None,
                                     per_trigger: int = MESSAGES_PER_TRIGGER, delay: str = DEFAULT_DELAY,
-                                    topic: str = CALL_TOPIC, schema=None) -> StreamingQuery:
+                                    topic: str = CALL_TOPIC, schema=None,
+                                    state_partitions: int | None = None) -> StreamingQuery:
     """Run ``exact_hourly_counts`` from the earliest offset into a Parquet
-    sink; restartable from ``checkpoint`` without loss or repeats."""
+    sink; restartable from ``checkpoint`` without loss or repeats.
+    ``state_partitions`` sizes the keyed state on a fresh checkpoint."""
     messages = transport.read_stream(spark, topic=topic, schema=schema, max_per_trigger=per_trigger)
     result = exact_hourly_counts(messages, codes, delay)
-    writer = (result.writeStream.format("parquet").option("path", sink_path).outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "3 seconds"})))
-    return writer.start()
+    writer = result.writeStream.format("parquet").option("path", sink_path).outputMode("append")
+    return start(spark, writer, checkpoint, trigger, CALL_TRIGGER, state_partitions)
