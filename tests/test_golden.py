@@ -276,3 +276,12 @@ def test_message_key_holds_epoch_millis(spark):
 
     df = spark.createDataFrame([(ts("2025-09-01 00:00:01.5"),)], "t timestamp")
     assert df.select(message_key("t").alias("k")).first().k.timestamp == 1756684801500
+
+
+def test_feed_positions_pack_exactly_and_keep_order(spark):
+    pairs = [(0, 0), (0, 5), (1, -(1 << 63)), (1, (1 << 63) - 1), ((1 << 31) - 1, 7), (3, -1), (2, 1 << 40)]
+    df = spark.createDataFrame(pairs, "partition int, offset bigint").withColumn("p", arrivals.feed_position())
+    back = df.select(*[c.alias(n) for c, n in zip(arrivals.unpack_position(F.col("p")), ("a", "b"))], "p",
+                     "partition", "offset").collect()
+    assert all((r.a, r.b) == (r.partition, r.offset) for r in back)
+    assert [(r.partition, r.offset) for r in sorted(back, key=lambda r: r.p)] == sorted(pairs)
