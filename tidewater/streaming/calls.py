@@ -7,9 +7,10 @@ chained dedup and window aggregation filter late rows by the watermark of
 the previous batch (the one used for eviction lags by one batch), which
 lets rows through that this rule drops.  The count is therefore kept with
 ``transformWithStateInPandas``: per (crime type, disposition, hour) the
-state holds the distinct call times seen, the handler drops rows by the
-current watermark, and an event-time timer at the hour's end emits the
-count and clears the state, so the state is bounded by the watermark.
+state holds the call times seen, the handler drops rows by the current
+watermark, and an event-time timer at the hour's end emits the count of
+distinct times and clears the state, so the state is bounded by the
+watermark.
 """
 
 from __future__ import annotations
@@ -39,41 +40,36 @@ OUTPUT_SCHEMA = ("original_crime_type_name string, disposition string, window_st
 
 
 class DistinctTimesPerHour(StatefulProcessor):
-    """Counts distinct call times of one (type, disposition, hour) key."""
+    """Counts distinct call times of one (type, disposition, hour) key.
+
+    Each micro-batch appends the key's new times to a list in one state
+    call; the hour's timer counts the distinct ones, emits and clears.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getMapState("seen", "t bigint", "present boolean")
-        self.count = handle.getValueState("count", "n bigint")
+        self.times = handle.getListState("times", "t bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         window_end = int(key[2]) + HOUR_MS
-        if window_end <= timerValues.getCurrentWatermarkInMs():
-            for _ in rows:
-                pass
-            return iter([])
-        n = self.count.get()[0] if self.count.exists() else 0
-        added = 0
+        late = window_end <= timerValues.getCurrentWatermarkInMs()
+        fresh = set()
         for batch in rows:
-            for t in pd.unique(batch["t"]):
-                t = int(t)
-                if not self.seen.containsKey((t,)):
-                    self.seen.updateValue((t,), (True,))
-                    added += 1
-        if added:
-            if n == 0:
+            if not late:
+                fresh.update(int(t) for t in pd.unique(batch["t"]))
+        if fresh:
+            if not self.times.exists():
                 self.handle.registerTimer(window_end)
-            self.count.update((n + added,))
+            self.times.appendList([(t,) for t in fresh])
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        n = self.count.get()[0] if self.count.exists() else 0
-        self.seen.clear()
-        self.count.clear()
+        n = len({row[0] for row in self.times.get()})
+        self.times.clear()
         if n == 0:
             return iter([])
         return iter([pd.DataFrame({"original_crime_type_name": [key[0]], "disposition": [key[1]],
-                                   "window_start_ms": [int(key[2])], "count": [int(n)]})])
+                                   "window_start_ms": [int(key[2])], "count": [n]})])
 
     def close(self) -> None:
         pass
