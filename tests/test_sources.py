@@ -89,3 +89,19 @@ def test_station_ingest_runs_merge_into_the_dimension(spark, data_root):
     whole = sorted(map(tuple, station_dimension_from(stops, keep_stop_id=True).select(*cols).collect()), key=str)
     assert merged == whole
     assert feed.read(spark).count() == stops.count()
+
+
+def test_hourly_count_run_from_topic_and_code_file(spark, data_root):
+    from tidewater.plans import calls
+    from tidewater.session import load
+
+    tables = os.path.join(data_root, "sf0.001")
+    feed = FileTransport(os.path.join(scratch(), "topics"))
+    feed.write(load(spark, tables, "call_messages"))
+    codes = os.path.join(scratch(), "codes.json")
+    with open(codes, "w") as fh:
+        json.dump([r.asDict() for r in load(spark, tables, "disposition_codes").collect()], fh)
+    out = os.path.join(scratch(), "hourly")
+    got = calls.run_hourly_call_counts(spark, feed, codes, out)
+    want = calls.hourly_call_counts(spark, tables)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

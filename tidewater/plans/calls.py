@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from tidewater.functions.columns import strict_timestamp, window_bounds
 from tidewater.operators.relational import checked_broadcast, latest_by_key, preceding_max
-from tidewater.schemas import CALL_FIELDS, CALL_TIME_FORMAT
+from tidewater.schemas import CALL_FIELDS, CALL_TIME_FORMAT, CALL_TOPIC, DISPOSITION_CODE_SCHEMA
 from tidewater.session import load, use_utc
+from tidewater.sources.tables import read_json_array
 
 TRIPLE = ["original_crime_type_name", "disposition", "call_date_time"]
 DEFAULT_DELAY = "10 minutes"
@@ -127,6 +128,18 @@ def hourly_call_counts_from(messages: DataFrame, codes: DataFrame, delay: str |
     return label_counts(hourly_triple_counts(decode_calls(messages, keep=(), fields=TRIPLE), delay=delay), codes)
 
 
+def run_hourly_call_counts(spark: SparkSession, transport, codes_file: str, output: str,
+                           topic: str = CALL_TOPIC) -> DataFrame:
+    """The batch run of the hourly count: read the call topic from its
+    earliest offset, the radio codes from their JSON-array file, and write
+    every result row to ``output``, a folder that must not exist yet."""
+    use_utc(spark)
+    codes = read_json_array(spark, codes_file, DISPOSITION_CODE_SCHEMA)
+    result = hourly_call_counts_from(transport.read(spark, topic=topic, schema=None), codes)
+    result.write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def unlabelled_dispositions(decoded: DataFrame, codes: DataFrame) -> DataFrame:
     """Dispositions no code matches exactly, with the decoded calls carrying
     each; aggregated before the anti-join, so only distinct values meet the

@@ -155,23 +155,23 @@ def stage_and_export_orders(spark: SparkSession, tables_dir: str, as_of: dt.date
 
 def weekly_extract_all_countries(spark: SparkSession, tables_dir: str,
                                  as_of: dt.date | str | None = REPORT_DATE,
+                                 database: str = "order_staging_by_country",
                                  location: str | None = None) -> DataFrame:
-    """Both extracts for every country at once, staged partitioned by the
-    exact country value.
+    """Both extracts for every country at once, staged as tables
+    partitioned by the exact country value.
 
     The folders are keyed by a copy of the country; the country itself
     stays in the data files, because folder names cannot hold every value
     exactly (an empty string would come back as null).
     """
-    location = location or work_dir(spark, "all_countries", fresh=True)
+    staging_database(spark, database, location or work_dir(spark, "warehouse", fresh=True))
     parts = []
     for extract in EXTRACT_SOURCES:
         rows = weekly_extract(_orders(spark, tables_dir, extract), as_of, country=None)
-        path = f"{location}/{STAGING_TABLES[extract]}"
-        (rows.withColumn("country_partition", F.col("country"))
-         .write.mode("overwrite").partitionBy("country_partition").parquet(path))
-        staged = spark.read.schema("order_id bigint, dt timestamp, country string, "
-                                   "country_partition string").parquet(path)
+        name = f"{database}.{STAGING_TABLES[extract]}"
+        replace_table(rows.withColumn("country_partition", F.col("country")), name,
+                      partition_by=["country_partition"])
+        staged = spark.table(name)
         parts.append(staged.select(F.lit(extract).alias("extract"), "country", "order_id", "dt"))
     return parts[0].unionByName(parts[1])
 

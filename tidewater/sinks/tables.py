@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,38 @@ def staging_database(spark: SparkSession, database: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def replace_table(df: DataFrame, qualified_name: str, partition_by: Sequence[str] = ()) -> None:
-    """Rebuild a staging table from ``df``: whatever it held before is
-    replaced by exactly these rows.  ``qualified_name`` is ``database.table``.
+def replace_table(df: DataFrame, qualified_name: str, partition_by: Sequence[str] = (),
+                  root: str | None = None) -> str:
+    """Point the staging table ``database.table`` at exactly the rows of
+    ``df``, whatever it held before.
 
-    The write goes through the catalog's overwrite, which is not atomic
-    for readers of the old table.
+    The rows go to a new folder of this run under ``root`` (default: the
+    database folder); the table is then dropped and recreated over that
+    folder as an external table.  Dropping an external table removes only
+    its definition, so no earlier files are deleted and a reader of the old
+    table keeps a consistent view.  A managed table of the same name is
+    refused, since dropping it would delete its files.  Returns the folder.
     """
     if "." not in qualified_name:
         raise ValueError(f"qualify the table name with its database: {qualified_name!r}")
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    database, table = qualified_name.split(".", 1)
+    if spark.catalog.tableExists(qualified_name):
+        kind = spark.catalog.getTable(qualified_name).tableType
+        if kind.upper() != "EXTERNAL":
+            raise RuntimeError(f"{qualified_name} is a {kind.lower()} table; not replacing it")
+    if root is None:
+        root = spark.catalog.getDatabase(database).locationUri
+    folder = f"{root.rstrip('/')}/{table}/run-{uuid.uuid4().hex}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified_name)
+    writer.save(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
+    spark.catalog.createTable(qualified_name, path=folder, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {qualified_name}")
+    return folder
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, columns: Sequence[str], writers: int = 10,
