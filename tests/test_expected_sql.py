@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches it row for row, on the regular
+"""Every job with expected-result SQL matches it row for row, on the regular
 tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -74,7 +74,7 @@ def connections(data_root):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, connections, name, scale):
+def test_job_matches_expected_sql(spark, data_root, connections, name, scale):
     if name in HEAVY and scale == "odd":
         pytest.skip("grid job checked at sf0.01")
     job, sql = CASES[name]
@@ -82,7 +82,7 @@ def test_job_matches_reference_sql(spark, data_root, connections, name, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_batch_replay_of_the_stream_matches_reference_sql(spark, data_root, connections, scale):
+def test_batch_replay_of_the_stream_matches_expected_sql(spark, data_root, connections, scale):
     from tidewater.session import load
 
     tables = os.path.join(data_root, scale)

@@ -206,6 +206,7 @@ def test_shared_description_gives_separate_rows(spark):
 
 
 def test_decode_keeps_fields_and_rejects_bad_values(spark):
+    # Deliberately broken message values, made up for this test.
     rows = [call_message(0, {**call("1", "ARR"), "priority": "A"}),
             call_message(1, call("2", "ARR", when="09/01/2025 10:15")),
             call_message(2, {"crime_id": "3"}),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the arrival jobs."""
+"""Expected-result SQL (DuckDB dialect) for the arrival jobs."""
 
 from tidewater.plans.stations_sql import LINE_OF_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather and board jobs."""
+"""Expected-result SQL (DuckDB dialect) for the weather and board jobs."""
 
 from tidewater.plans.arrivals_sql import EVENTS_SQL, occupancy_sql
 from tidewater.plans.stations_sql import STATION_DIMENSION_SQL

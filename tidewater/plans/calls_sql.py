@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the call jobs, over views named like
+"""Expected-result SQL (DuckDB dialect) for the call jobs, over views named like
 the feed tables.  Tests run these against the same Parquet files and compare
 with the Spark jobs row for row."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weekly order extract, run date
+"""Expected-result SQL (DuckDB dialect) for the weekly order extract, run date
 2025-09-15 (days 2025-09-07 to 2025-09-13), country 'US'."""
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the turnstile and ridership jobs."""
+"""Expected-result SQL (DuckDB dialect) for the turnstile and ridership jobs."""
 
 TURNSTILE_SUMMARY_SQL = """
 SELECT station_id, count(*) AS "count" FROM turnstile_entries GROUP BY station_id"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the station and route jobs."""
+"""Expected-result SQL (DuckDB dialect) for the station and route jobs."""
 
 # Line of a stop row by the first true flag; green is the default.
 LINE_OF_SQL = ("CASE WHEN coalesce(red, false) THEN 'red' WHEN coalesce(blue, false) THEN 'blue' "
