@@ -66,3 +66,21 @@ def test_history_matches_board_of_earlier_messages(spark, data_root):
         want = board.board_from(stops, *before).select(*cols)
         got = history.filter(F.col("snapshot_at") == F.to_timestamp(F.lit(hour))).select(*cols)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["p", "q"]), st.integers(-50, 50)), min_size=1, max_size=40),
+       st.integers(1, 5))
+def test_scans_match_sequential_scans(spark, rows, block):
+    from tidewater.operators.relational import preceding_max, previous_in_order
+
+    data = [(g, i, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, o long, v long")
+    got_max = {r.o: r.m for r in preceding_max(df, ["g"], "o", "v", "m", block=block).collect()}
+    got_prev = {r.o: r.prev for r in previous_in_order(df, ["g"], ["o"], "v", F.floor(F.col("o") / block),
+                                                        "prev").collect()}
+    for g in ("p", "q"):
+        seen = [(o, v) for group, o, v in data if group == g]
+        for i, (o, v) in enumerate(seen):
+            assert got_max[o] == (max(w for _, w in seen[:i]) if i else None)
+            assert got_prev[o] == (seen[i - 1][1] if i else None)
