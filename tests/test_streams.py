@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -126,7 +127,7 @@ def test_weather_stream_keeps_latest(spark, sf0001):
 
 
 def test_live_board_equals_batch_board(spark, sf0001):
-    from tidewater.streaming.board import board_from_state, refresh_board, require_feeds
+    from tidewater.streaming.board import board_from_state, board_refresher, refresh_board, require_feeds
 
     base = fresh_dir()
     transport = FileTransport(f"{base}/feed")
@@ -158,3 +159,14 @@ def test_live_board_equals_batch_board(spark, sf0001):
     assert live == batch
     refresh_board(spark, stops, occupancy, totals, weather, f"{base}/snapshots")
     assert spark.read.parquet(f"{base}/snapshots").count() == len(batch)
+    refresher = board_refresher(spark, stops, occupancy, totals, weather, f"{base}/ticked",
+                                f"{base}/c4", every="1 second")
+    try:
+        for _ in range(60):
+            if refresher.lastProgress and refresher.lastProgress["batchId"] >= 1:
+                break
+            time.sleep(1)
+    finally:
+        refresher.stop()
+    snapshots = spark.read.parquet(f"{base}/ticked")
+    assert snapshots.count() >= len(batch) and snapshots.count() % len(batch) == 0

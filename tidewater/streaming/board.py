@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.columns import display_label, truncate_int
 from tidewater.plans.board import DEFAULT_STATUS, DEFAULT_TEMPERATURE, assemble_board
@@ -49,3 +50,21 @@ def refresh_board(spark: SparkSession, stops: DataFrame, occupancy: StateTable,
     """Append one board snapshot, stamped with the refresh time."""
     board = board_from_state(spark, stops, occupancy, totals, weather)
     board.withColumn("snapshot_at", F.current_timestamp()).write.mode("append").parquet(snapshots)
+
+
+def board_refresher(spark: SparkSession, stops: DataFrame, occupancy: StateTable, totals: StateTable,
+                    weather: StateTable, snapshots: str, checkpoint: str,
+                    every: str = "10 seconds") -> StreamingQuery:
+    """Refresh the board snapshot on a fixed cadence.
+
+    A rate source ticks once per trigger and each micro-batch appends one
+    snapshot, so Spark's trigger does the scheduling and the checkpoint
+    records which refreshes ran.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        refresh_board(spark, stops, occupancy, totals, weather, snapshots)
+
+    return (ticks.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start())
