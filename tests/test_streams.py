@@ -170,3 +170,20 @@ def test_live_board_equals_batch_board(spark, sf0001):
         refresher.stop()
     snapshots = spark.read.parquet(f"{base}/ticked")
     assert snapshots.count() >= len(batch) and snapshots.count() % len(batch) == 0
+
+
+def test_occupancy_stream_decodes_framed_messages(spark, sf0001):
+    rows = load(spark, sf0001, "train_arrivals")
+    frames = arrivals.encode_arrivals(rows, keep=("partition", "offset"))
+    transport = FileTransport(os.path.join(fresh_dir(), "feed"))
+    transport.write(frames.coalesce(1))
+    base = fresh_dir()
+    state = jobs.occupancy_state(f"{base}/state")
+    stations = arrivals.registered_stations(load(spark, sf0001, "transit_stops"))
+    query = jobs.occupancy_stream(spark, transport, stations, state, f"{base}/checkpoint",
+                                  trigger=AVAILABLE_NOW, schema=frames.schema, decode=arrivals.decoded_arrivals)
+    query.awaitTermination()
+    cols = ["line", "station_id", "direction", "train_id", "train_status"]
+    streamed = sorted(map(tuple, state.read(spark).select(*cols).collect()), key=str)
+    batch = sorted(map(tuple, arrivals.train_occupancy(spark, sf0001).select(*cols).collect()), key=str)
+    assert streamed == batch

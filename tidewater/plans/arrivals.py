@@ -197,6 +197,12 @@ def decode_arrivals(messages: DataFrame, value_ids: tuple[int, ...] = (VALUE_SCH
                           *[name for name, _ in ARRIVAL_VALUE_RECORD])
 
 
+def decoded_arrivals(messages: DataFrame) -> DataFrame:
+    """Arrival rows of framed Avro broker messages whose frames decode;
+    the ``decode`` step of the occupancy stream on a broker."""
+    return decode_arrivals(messages).filter(F.col("status") == "ok").drop("status")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the feed tables.
 
