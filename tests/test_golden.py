@@ -286,3 +286,17 @@ def test_feed_positions_pack_exactly_and_keep_order(spark):
                      "partition", "offset").collect()
     assert all((r.a, r.b) == (r.partition, r.offset) for r in back)
     assert [(r.partition, r.offset) for r in sorted(back, key=lambda r: r.p)] == sorted(pairs)
+
+
+def test_avro_bytes_follow_the_binary_encoding(spark):
+    # Worked by hand: ints and lengths are zigzag varints, unions carry a
+    # branch index (0 null, 1 value) before the value.
+    rows = arrival_rows(spark, [(1000, 0, 1, "RL001", "a", "red", 1, None, "b"),
+                                (-1, 1, -2, "", "b", "blue", 0, 64, None)])
+    frames = {r.offset: r for r in arrivals.encode_arrivals(rows, keep=("offset",)).collect()}
+    assert bytes(frames[0].value).hex() == ("00" "00000002" "02" "0a" + "RL001".encode().hex() + "02" + "61"
+                                            + "06" + "red".encode().hex() + "02" + "00" + "02" "02" + "62")
+    assert bytes(frames[0].key).hex() == "00" "00000001" "d00f"
+    assert bytes(frames[1].value).hex() == ("00" "00000002" "03" "00" "02" "62" "08" + "blue".encode().hex()
+                                            + "00" + "02" "8001" + "00")
+    assert bytes(frames[1].key).hex() == "00" "00000001" "01"
