@@ -187,3 +187,14 @@ def test_occupancy_stream_decodes_framed_messages(spark, sf0001):
     streamed = sorted(map(tuple, state.read(spark).select(*cols).collect()), key=str)
     batch = sorted(map(tuple, arrivals.train_occupancy(spark, sf0001).select(*cols).collect()), key=str)
     assert streamed == batch
+
+
+def test_board_before_any_stream_batch_shows_defaults(spark, sf0001):
+    from tidewater.streaming.board import board_from_state
+
+    base = fresh_dir()
+    stops = load(spark, sf0001, "transit_stops")
+    live = board_from_state(spark, stops, jobs.occupancy_state(f"{base}/o"), jobs.turnstile_state(f"{base}/t"),
+                            jobs.weather_state(f"{base}/w")).collect()
+    assert live and all((r.train_a, r.train_b, r.entries, r.temperature, r.weather) == ("---", "---", 0, 70, "Sunny")
+                        for r in live)

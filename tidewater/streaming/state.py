@@ -25,10 +25,11 @@ class StateTable:
     the stream folds by); the batch id breaks ties, so a later batch wins.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order_by: Sequence[str] = ()):
+    def __init__(self, path: str, keys: Sequence[str], order_by: Sequence[str] = (), schema: str | None = None):
         self.path = path
         self.keys = list(keys)
         self.order_by = list(order_by)
+        self.schema = schema
 
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
@@ -44,8 +45,14 @@ class StateTable:
         return write
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Latest row per key over all committed batches."""
-        log = spark.read.parquet(self.path)
+        """Latest row per key over all committed batches; with a ``schema``,
+        a table no batch has reached yet reads as empty."""
+        try:
+            log = spark.read.parquet(self.path)
+        except Exception as exc:  # nothing committed yet
+            if self.schema is None or "PATH_NOT_FOUND" not in str(exc):
+                raise
+            log = spark.createDataFrame([], f"{self.schema}, _batch_id bigint")
         values = [c for c in log.columns if c not in self.keys and c != "_batch_id"]
         order = [*self.order_by, "_batch_id"]
         values = [c for c in values if c not in self.order_by]
