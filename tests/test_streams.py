@@ -65,7 +65,9 @@ def test_late_rows_and_restart(spark):
     write_batches(spark, transport, batches[:4], ENVELOPE)
     run_calls(spark, transport.root, codes, f"{base}/out", f"{base}/checkpoint")
     write_batches(spark, transport, batches[4:], ENVELOPE)
-    run_calls(spark, transport.root, codes, f"{base}/out", f"{base}/checkpoint")
+    query = run_calls(spark, transport.root, codes, f"{base}/out", f"{base}/checkpoint")
+    # Closed hours leave the state: only the still-open 12:00 hour remains.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1
     got = sorted((r.start, r["count"]) for r in spark.read.parquet(f"{base}/out").collect())
     # 10:30 arrives after the watermark passed 11:00 and is dropped; the
     # 12:00 hour is still open when the feed ends.
