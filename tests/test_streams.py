@@ -114,6 +114,8 @@ def test_occupancy_stream_equals_batch(spark, sf0001):
     streamed = sorted(map(tuple, state.read(spark).select(*cols).collect()), key=str)
     batch = sorted(map(tuple, arrivals.train_occupancy(spark, sf0001).select(*cols).collect()), key=str)
     assert streamed == batch
+    # The state holds one row per platform, however long the feed.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == len(batch)
 
 
 def test_weather_stream_keeps_latest(spark, sf0001):
