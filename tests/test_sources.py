@@ -105,3 +105,17 @@ def test_hourly_count_run_from_topic_and_code_file(spark, data_root):
     got = calls.run_hourly_call_counts(spark, feed, codes, out)
     want = calls.hourly_call_counts(spark, tables)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_published_calls_come_back_from_the_topic(spark, data_root):
+    from tidewater.plans import calls
+    from tidewater.session import load
+
+    tables = os.path.join(data_root, "odd")
+    decoded = calls.decode_calls(load(spark, tables, "call_messages"), keep=())
+    feed = FileTransport(os.path.join(scratch(), "topics"))
+    calls.publish_calls(feed, decoded, "muni.police.service_calls.replay")
+    back = feed.read(spark, topic="muni.police.service_calls.replay")
+    again = calls.decode_calls(back.select("topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+                                           F.lit(None).cast("timestamp").alias("timestamp"), "key", "value"), keep=())
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, decoded.collect()), key=str)
