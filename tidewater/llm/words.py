@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
@@ -44,7 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch whose texts hold about `most` bytes; one longer text stands alone."""
-    sizes = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
     part = (np.cumsum(sizes, dtype=np.int64) - sizes) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
