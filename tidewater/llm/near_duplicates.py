@@ -5,15 +5,16 @@ slot is its place in that permutation plus a fraction. Ranks of one shingle diff
 so its signature estimates similarity with less variance than independent hashes do, and once all
 slots hold small ranks the later places of the permutations need not be looked at.
 
-Documents whose signatures agree on a band share a bucket. Texts with equal shingle sets are one
-class from the start. In a bucket every class is compared with the bucket's smallest one; classes
-that this leaves apart are compared with the rest of the bucket in blocks, so a large group of
-near copies never turns into all of its pairs.
+Texts with equal shingle sets are one class from the start. Classes whose signatures agree on a band
+share a bucket. Within buckets whole signatures are compared, which joins the classes that may be
+similar into clusters, and within clusters whole shingle sets are compared, which confirms the links.
+Both comparisons run in blocks and return only the links that still join something, so a large group
+of near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -93,71 +94,73 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return classes.select("doc", "signature").mapInArrow(band, "doc bigint, bucket bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+def _shingles(docs: DataFrame) -> DataFrame:
+    """doc and its shingle set as packed 64-bit hashes."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(*words(part["text"], BLANKS), SHINGLE_WORDS)
                 yield pa.RecordBatch.from_arrays([part["doc"], pa.array([s.tobytes() for s in sets], pa.binary())],
-                                                 names=["doc", "shingles"])
+                                                 names=["doc", "marks"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for left, right in zip(batch["left"], batch["right"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return docs.mapInArrow(shingle, "doc bigint, marks binary")
+
+
+def _agreeing(marks: list[bytes]) -> Callable[[int], np.ndarray]:
+    """Which signatures may belong to a text similar to the k-th one."""
+    rows = np.frombuffer(b"".join(marks), np.uint32).reshape(-1, SLOTS)
+    return lambda k: (rows == rows[k]).sum(1) >= LEAST_AGREEING
+
+
+def _similar(marks: list[bytes], percent: int) -> Callable[[int], np.ndarray]:
+    """Which shingle sets are similar enough to the k-th one."""
+    size = np.array([len(m) // 8 for m in marks])
+    start = np.cumsum(size) - size
+    distinct, number = np.unique(np.frombuffer(b"".join(marks), np.uint64), return_inverse=True)
+    held = np.zeros(len(distinct), bool)
+
+    def near(k: int) -> np.ndarray:
+        own = number[start[k]:start[k] + size[k]]
+        held[own] = True
+        both = np.add.reduceat(held[number], start, dtype=np.int64)
+        held[own] = False
+        return 100 * both >= percent * (size + size[k] - both)
 
-    sets = stored(docs.join(wanted, "doc", "left_semi").mapInArrow(shingle, "doc bigint, shingles binary"), "shingles")
-    joined = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b"))
-    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
+    return near
 
 
-def _apart(members: DataFrame) -> DataFrame:
-    """Pairs within a group that are not yet in one component and whose signatures agree enough.
+def _joining(members: DataFrame, compare: Callable[[list[bytes]], Callable[[int], np.ndarray]]) -> DataFrame:
+    """Links (a, b) that join all classes of a group which `compare` finds near each other, directly or through others.
 
-    `members` has group, doc, component and signature. A group is split into blocks, and each pair
-    of blocks is one piece of work, so no task holds a whole large group.
+    `members` has group, doc and marks. Groups are split into blocks of about BLOCK_CLASSES, and each
+    pair of blocks is one piece of work. A piece returns fewer links than it has classes.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                         F.max("component").alias("high")).where("low != high")
     blocks = F.ceil(F.col("size") / BLOCK_CLASSES).cast("int")
-    placed = (members.join(sizes, "group").withColumn("blocks", blocks)
-              .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int")))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1").select("group", blocks.alias("blocks"))
+    placed = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
     # Block i meets every block j: the piece of work is named by the smaller and the larger number.
     spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    work = spread.select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-                         "doc", "component", "signature")
-
-    def meet(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        doc, component = table["doc"].to_numpy(), table["component"].to_numpy()
-        block, own = table["block"].to_numpy(), table["i"][0].as_py() == table["j"][0].as_py()
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SLOTS)
-        left = np.arange(len(doc)) if own else np.flatnonzero(block == table["i"][0].as_py())
-        right = left if own else np.flatnonzero(block == table["j"][0].as_py())
-        a, b = [], []
-        for k in left.tolist():
-            others = right[component[right] != component[k]]
-            if own:
-                others = others[others > k]
-            near = others[(marks[others] == marks[k]).sum(1) >= LEAST_AGREEING]
-            a.append(np.minimum(doc[k], doc[near]))
-            b.append(np.maximum(doc[k], doc[near]))
-        return pa.table({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
-
-    return work.groupBy("group", "i", "j").applyInArrow(meet, "a bigint, b bigint").distinct()
-
-
-def _with_component(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Classes with the smallest doc they reach over the links, themselves if they have none."""
-    found = connected_components(links).toDF("doc", "reached")
-    return classes.join(found, "doc", "left").withColumn("component", F.coalesce("reached", "doc")).drop("reached")
+    work = spread.select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                         F.col("block"), "doc", "marks")
+
+    def join(table: pa.Table) -> pa.Table:
+        doc, block = table["doc"].to_numpy(), table["block"].to_numpy()
+        near = compare(table["marks"].to_pylist())
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        right = block == j
+        joined, links = np.arange(len(doc)), []
+        for k in np.flatnonzero(block == i).tolist():
+            if (joined[right] == joined[k]).all():
+                continue
+            found = np.flatnonzero(near(k) & right & (joined != joined[k]))
+            for group, at in zip(*np.unique(joined[found], return_index=True)):
+                links.append((doc[k], doc[found[at]]))
+                joined[joined == group] = joined[k]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return work.groupBy("group", "i", "j").applyInArrow(join, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -180,15 +183,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = _buckets(classes)
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("group"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(shared, "bucket").select("group", "doc").distinct(), "bucket-members")
+    possible = _joining(members.join(classes.select("doc", F.col("signature").alias("marks")), "doc"), _agreeing)
+    clusters = stored(connected_components(possible).toDF("doc", "group"), "clusters")
 
-    stars = members.where("group != doc").select(F.col("group").alias("a"), F.col("doc").alias("b"))
-    marks = classes.select("doc", "signature")
-    links = stored(_confirmed(stars, source, percent), "star-links")
-    placed = _with_component(marks, links)
-    apart = stored(_apart(members.join(placed, "doc")), "apart-pairs")
-    links = stored(links.union(_confirmed(apart, source, percent)), "all-links")
-
-    components = _with_component(classes.select("class_key", "doc"), links).select("class_key", "component")
+    sets = _shingles(source.join(clusters.select("doc"), "doc", "left_semi"))
+    links = _joining(clusters.join(sets, "doc"), lambda marks: _similar(marks, percent))
+    found = connected_components(links).toDF("doc", "reached")
+    components = classes.join(found, "doc", "left").select("class_key", F.coalesce("reached", "doc").alias("component"))
     return described.join(components, "class_key", "left").select(
         F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("component", "doc").alias("component_id"),
         (F.coalesce("component", "doc") == F.col("doc")).alias("kept"))

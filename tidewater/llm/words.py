@@ -9,12 +9,13 @@ and callers pass bounded slices (`slices`), so memory does not grow with a batch
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -59,6 +60,16 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@lru_cache
+def _usual_powers(base: np.uint64) -> np.ndarray:
+    return _powers(base, 2 * SLICE_BYTES)
+
+
+def _weights(base: np.uint64, n: int) -> np.ndarray:
+    """The first n powers; those of a usual slice are computed once."""
+    return _usual_powers(base)[:n] if n <= 2 * SLICE_BYTES else _powers(base, n)
+
+
 def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and n + 1 offsets: text i has the words from offset i to offset i + 1.
 
@@ -79,8 +90,8 @@ def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start = np.flatnonzero(begins)
     if not len(start):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    value *= _powers(_STEP, len(data))
-    sums = np.add.reduceat(value, start) * _powers(_STEP_INVERSE, len(data))[start]
+    value *= _weights(_STEP, len(data))
+    sums = np.add.reduceat(value, start) * _weights(_STEP_INVERSE, len(data))[start]
     return mix(sums), np.searchsorted(start, bounds)
 
 
