@@ -1,9 +1,11 @@
 """Benchmark passages in training text, found through suffix arrays of the training text.
 
-The words of a bounded run of documents form one shard. Its suffix array is sorted by prefix
-doubling, deep enough for the longest window. Every suffix of the benchmark is then looked up by
-binary search: its first words select an interval of the array, and the interval holds the places
-where the passage stands. Overlapping places join into the longest verbatim matches.
+The words of a bounded run of documents form one shard with a suffix array of its own, sorted as
+deep as the longest window. Every suffix of the benchmark is then looked up by binary search: its
+first words select an interval of the array, and the interval holds the places where the passage
+stands. Overlapping places join into the longest verbatim matches. Suffixes of the training text
+that begin with no two words that a benchmark suffix begins with can match none, and the array
+leaves them out.
 """
 
 from __future__ import annotations
@@ -16,11 +18,10 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import MARKS, slices, words
+from tidewater.llm.words import MARKS, mix, slices, words
 from tidewater.session import load
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 << 20
 BLOCK_WINDOWS = 4_000_000
 
 _FOUND = "struct<start:bigint,end:bigint>"
@@ -58,22 +59,15 @@ def _window_blocks(benchmark: DataFrame, item_id: str, text: str, width: int,
         yield np.concatenate(rows), np.concatenate(owners), names
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of a word sequence, ordered by their first `depth` words at least."""
-    _, rank = np.unique(text, return_inverse=True)
-    rank, known = rank.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while known < depth:
-        after = np.zeros(len(rank), np.int64)
-        after[:-known or None] = rank[known:] + 1
-        pair = rank * (len(rank) + 2) + after
-        order = np.argsort(pair, kind="stable")
-        rank = np.empty(len(pair), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], np.diff(pair[order]) != 0]))
-        known *= 2
-        if rank[order[-1]] == len(rank) - 1:
-            break
-    return order
+def _beginnings(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 22-bit number for each pair of first words."""
+    return (mix(first + second * np.uint64(3)) >> np.uint64(42)).astype(np.int64)
+
+
+def suffix_array(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """The suffixes that start at `places`, ordered by their first `depth` words."""
+    padded = np.concatenate([text, np.zeros(depth, np.uint64)])
+    return places[np.lexsort([padded[places + k] for k in reversed(range(depth))])]
 
 
 def intervals(text: np.ndarray, order: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +107,13 @@ def _shard_matches(texts: pa.Array, block: tuple, width: int) -> tuple[np.ndarra
     shard = np.zeros(len(hashes) + n, np.uint64)
     shard[np.arange(len(hashes)) + doc] = hashes
     begin = offsets[:-1] + np.arange(n)
-    order = suffix_array(shard, width)
+    known = np.zeros(1 << 22, bool)
+    known[_beginnings(windows[:, 0], windows[:, 1] if width > 1 else np.uint64(0))] = True
+    after = np.append(shard[1:], np.uint64(0))
+    possible = known[_beginnings(shard, after if width > 1 else np.uint64(0))]
+    if width > 1 and (windows[:, 1] == 0).any():
+        possible |= known[_beginnings(shard, np.zeros(1, np.uint64))]
+    order = suffix_array(shard, np.flatnonzero(possible), width)
     low, high = intervals(shard, order, windows)
     hit = np.flatnonzero(high > low)
     if not len(hit):
@@ -142,7 +142,7 @@ def _marked(docs: DataFrame, block: Broadcast, width: int, text: str, carried: l
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            for part in slices(batch, text, SHARD_BYTES):
+            for part in slices(batch, text):
                 count, spans, items = _shard_matches(part[text], block.value, width)
                 spans = [a + b for a, b in zip(part["_spans"].to_pylist(), spans)]
                 items = [a + b for a, b in zip(part["_items"].to_pylist(), items)]
