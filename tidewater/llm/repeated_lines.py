@@ -22,18 +22,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import stored
+from tidewater.llm.words import lines, slices
 from tidewater.session import load
 
 RUN_WORDS = 50
 
 
-def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """doc and copy (the row's identity), line (place in the text), id and n_words of every line with a word."""
-    split = docs.select("doc", "copy", F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    trimmed = F.regexp_replace("content", r"^\s+|\s+$", "")
-    return (split.withColumn("content", trimmed).where("content != ''")
-            .select("doc", "copy", "line", F.xxhash64("content").alias("id"),
-                    F.size(F.split("content", r"\s+")).alias("n_words")))
+def text_lines(docs: DataFrame) -> DataFrame:
+    """doc and copy (the row's identity), line, place, id and n_words of every line with a word."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = lines(part["text"])
+                row = pa.array(found.pop("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [pc.take(part["doc"], row), pc.take(part["copy"], row), *map(pa.array, found.values())],
+                    names=["doc", "copy", *found])
+
+    return docs.select("doc", "copy", "text").mapInArrow(
+        split, "doc bigint, copy bigint, line bigint, place bigint, id bigint, n_words bigint")
 
 
 def dense_ranks(keys: DataFrame) -> DataFrame:
@@ -59,58 +67,47 @@ def _double(ranks: DataFrame, reach: int) -> DataFrame:
     return stored(pairs.join(named, ["first", "second"]).select("doc", "copy", "place", "rank"), "ranks")
 
 
-def _passages(lines: DataFrame, run_words: int) -> DataFrame:
+def _passages(repeated: DataFrame, run_words: int) -> DataFrame:
     """The shortest passages of `run_words` words that start at each line, and those that end at each line.
 
-    `lines` has doc, copy, place (number among the document's repeated stretches), n_words. Columns
-    of the result: doc, copy, place, size (lines).
+    `repeated` has doc, copy, place and n_words of repeated lines. A passage lies within one document
+    and skips no place. Columns of the result: doc, copy, place, size (lines).
     """
-    order = Window.partitionBy("doc", "copy", "stretch").orderBy("place")
-    summed = lines.withColumn("upto", F.sum("n_words").over(order))
-    grouped = summed.groupBy("doc", "copy", "stretch").agg(
-        F.array_sort(F.collect_list(F.struct("place", "upto", "n_words"))).alias("lines"))
+    grouped = repeated.groupBy("doc", "copy").agg(F.array_sort(F.collect_list(F.struct("place", "n_words"))).alias("lines"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], []]
-            for row, stretch in enumerate(batch["lines"]):
-                values = stretch.values
-                place, upto = values.field("place").to_numpy(), values.field("upto").to_numpy()
-                before = upto - values.field("n_words").to_numpy()
-                end = np.searchsorted(upto, before + run_words)
-                start = np.searchsorted(before, upto - run_words, "right") - 1
-                forward, backward = np.flatnonzero(end < len(upto)), np.flatnonzero(start >= 0)
-                begins = np.concatenate([forward, start[backward]])
-                sizes = np.concatenate([end[forward] - forward, backward - start[backward]]) + 1
-                both = np.unique(np.stack([begins, sizes]), axis=1)
-                out[0].append(np.full(both.shape[1], row))
-                out[1].append(place[both[0]])
-                out[2].append(both[1])
-            if out[0]:
-                rows = pa.array(np.concatenate(out[0]))
-                yield pa.RecordBatch.from_arrays(
-                    [pc.take(batch["doc"], rows), pc.take(batch["copy"], rows),
-                     pa.array(np.concatenate(out[1]).astype(np.int64)), pa.array(np.concatenate(out[2]).astype(np.int64))],
-                    names=["doc", "copy", "place", "size"])
-
-    return grouped.select("doc", "copy", "lines").mapInArrow(cut, "doc bigint, copy bigint, place bigint, size bigint")
-
-
-def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS, text: str = "text") -> DataFrame:
+            values = batch["lines"].flatten()
+            place, n_words = (values.field(c).to_numpy() for c in ("place", "n_words"))
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["lines"]).to_numpy())
+            stretch = np.cumsum((np.diff(place, prepend=-2) != 1) | (np.diff(row, prepend=-1) != 0))
+            upto = np.cumsum(n_words)
+            before = upto - n_words
+            here = np.arange(len(place))
+            end = np.searchsorted(upto, before + run_words)
+            start = np.searchsorted(before, upto - run_words, "right") - 1
+            forward = here[(end < len(place)) & (stretch[np.minimum(end, len(place) - 1)] == stretch)]
+            backward = here[(start >= 0) & (stretch[start] == stretch)]
+            both = np.unique(np.stack([np.concatenate([forward, start[backward]]),
+                                       np.concatenate([end[forward], backward])]), axis=1)
+            rows = pa.array(row[both[0]])
+            yield pa.RecordBatch.from_arrays(
+                [pc.take(batch["doc"], rows), pc.take(batch["copy"], rows), pa.array(place[both[0]]),
+                 pa.array(both[1] - both[0] + 1)], names=["doc", "copy", "place", "size"])
+
+    return grouped.mapInArrow(cut, "doc bigint, copy bigint, place bigint, size bigint")
+
+
+def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """(doc, copy, line) of every line inside a later copy of a run of `run_words` words or more.
 
-    `docs` has doc (an integer) and copy beside the text; together they name a row and order the
-    texts. The first copy of a run stays. Lines count as equal if they are so without the blanks
-    around them; lines without a word neither match nor break a run.
+    `docs` has text and the integers doc and copy, which together name a row and order the texts.
+    The first copy of a run stays. Lines are equal if they have the same words, without regard to
+    A-Z case; lines without a word neither match nor break a run.
     """
-    lines = stored(text_lines(docs, text), "lines")
-    common = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
-    # Places number a document's lines with words, so that a gap in them shows where a run must end.
-    numbered = lines.withColumn("place", F.row_number().over(
-        Window.partitionBy("doc", "copy").orderBy("line")).cast("long"))
-    repeated = numbered.join(common, "id")
-    stretch = F.col("place") - F.row_number().over(Window.partitionBy("doc", "copy").orderBy("place"))
-    repeated = stored(repeated.withColumn("stretch", stretch), "repeated-lines")
+    found = stored(text_lines(docs), "lines")
+    common = found.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    repeated = stored(found.join(common, "id").dropDuplicates(["doc", "copy", "place"]), "repeated-lines")
 
     passages = stored(_passages(repeated, run_words), "passages")
     longest = passages.agg(F.max("size")).first()[0] or 0
@@ -129,7 +126,7 @@ def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS, text: str = "tex
         if reach <= longest:
             ranks = _double(ranks, reach // 2)
     if same is None:
-        return lines.select("doc", "copy", "line").limit(0)
+        return repeated.select("doc", "copy", "line").limit(0)
 
     key = ["size", "first", "second"]
     earliest = same.groupBy(*key).agg(F.min(F.struct("doc", "copy", "place")).alias("origin"), F.count("*").alias("n"))
@@ -156,7 +153,7 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS, doc_id: str
     doc = F.coalesce(F.col(id_at).cast("long"), F.lit(-2**63))
     copy = F.coalesce(F.xxhash64(text_at), F.lit(0))
     keyed = named.withColumns({"doc": doc, "copy": copy})
-    gone = repeated_lines(keyed.select("doc", "copy", F.col(text_at).alias("text")).distinct(), run_words)
+    gone = repeated_lines(keyed.select("doc", "copy", F.col(text_at).alias("text")), run_words)
     cuts = stored(gone.groupBy("doc", "copy").agg(F.collect_set("line").alias("gone")), "cut-lines")
     left = F.array_join(F.filter(F.split(text_at, "\n"), lambda line, k: ~F.array_contains("gone", k)), "\n")
     cut = keyed.join(cuts, ["doc", "copy"], "left").withColumn(

@@ -70,15 +70,15 @@ def _weights(base: np.uint64, n: int) -> np.ndarray:
     return _usual_powers(base)[:n] if n <= 2 * SLICE_BYTES else _powers(base, n)
 
 
-def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and n + 1 offsets: text i has the words from offset i to offset i + 1.
-
-    Null texts have no words.
-    """
+def _scan(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word, the bounds of the texts, and all bytes."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
+    none = np.zeros(0, np.int64)
+    if len(texts) == 0:
+        return none.astype(np.uint64), none, np.zeros(1, np.int64), none.astype(np.uint8)
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if len(texts) == 0 or bounds[-1] == bounds[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    if bounds[-1] == bounds[0]:
+        return none.astype(np.uint64), none, np.zeros(len(bounds), np.int64), none.astype(np.uint8)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
     value = table[data]
@@ -89,10 +89,35 @@ def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     begins[firsts] = inside[firsts]
     start = np.flatnonzero(begins)
     if not len(start):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return none.astype(np.uint64), none, bounds, data
     value *= _weights(_STEP, len(data))
-    sums = np.add.reduceat(value, start) * _weights(_STEP_INVERSE, len(data))[start]
-    return mix(sums), np.searchsorted(start, bounds)
+    return mix(np.add.reduceat(value, start) * _weights(_STEP_INVERSE, len(data))[start]), start, bounds, data
+
+
+def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and n + 1 offsets: text i has the words from offset i to offset i + 1.
+
+    Null texts have no words.
+    """
+    hashes, start, bounds, _ = _scan(texts, table)
+    return hashes, np.searchsorted(start, bounds)
+
+
+def lines(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Every line that holds a word: text (its number), line, place (among the text's lines with words), id, n_words.
+
+    Lines have the same id if they have the same words.
+    """
+    hashes, start, bounds, data = _scan(texts, BLANKS)
+    breaks = np.flatnonzero(data == 10)
+    row, text = np.searchsorted(breaks, start), np.searchsorted(bounds, start, "right") - 1
+    first = np.flatnonzero(np.diff(row, prepend=-1) + np.diff(text, prepend=-1)) if len(start) else start
+    n_words, text = np.diff(first, append=len(start)), text[first]
+    total = np.add.reduceat(hashes * _weights(_STEP, len(hashes)), first) if len(first) else hashes
+    return {"text": text, "line": row[first] - np.searchsorted(breaks, bounds[text]),
+            "place": np.arange(len(first)) - np.searchsorted(text, text),
+            "id": mix(total * _weights(_STEP_INVERSE, len(hashes))[first] + n_words.astype(np.uint64)).view(np.int64),
+            "n_words": n_words}
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
