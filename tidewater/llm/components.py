@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import stored
 
 
+def _stars(pairs: DataFrame) -> bool:
+    """Whether every node is either a component's smallest or linked to it alone."""
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("low"), F.lit(0).alias("high")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("low"), F.lit(1).alias("high"))))
+                        .alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("low").alias("low"), F.max("high").alias("high"))
+    return nodes.where("low > 1 or low = 1 and high = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; component is the smallest node that it reaches.
 
@@ -19,19 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                    "links")
-    before = None
-    while True:
+    while not _stars(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                  .where("a != b").distinct())
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a")
-        pairs = stored(smaller.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                       .union(smaller.select("a", F.col("least").alias("b"))).distinct(), "links")
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        pairs = stored(smaller.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+                                                        F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
+                                      .alias("link")).select("link.*").where("a != b").distinct(), "links")
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

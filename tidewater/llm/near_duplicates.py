@@ -149,16 +149,18 @@ def _joining(members: DataFrame, compare: Callable[[list[bytes]], Callable[[int]
         near = compare(table["marks"].to_pylist())
         i, j = table["i"][0].as_py(), table["j"][0].as_py()
         right = block == j
-        joined, links = np.arange(len(doc)), []
+        joined = np.arange(len(doc))
         for k in np.flatnonzero(block == i).tolist():
             if (joined[right] == joined[k]).all():
                 continue
-            found = np.flatnonzero(near(k) & right & (joined != joined[k]))
-            for group, at in zip(*np.unique(joined[found], return_index=True)):
-                links.append((doc[k], doc[found[at]]))
-                joined[joined == group] = joined[k]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+            found = np.unique(joined[near(k) & right & (joined != joined[k])])
+            if len(found):
+                joined[np.isin(joined, found)] = joined[k]
+        # Each class is linked with the smallest one that it was joined with.
+        least = np.full(len(doc), np.iinfo(np.int64).max)
+        np.minimum.at(least, joined, doc)
+        other = doc != least[joined]
+        return pa.table({"a": doc[other], "b": least[joined][other]})
 
     return work.groupBy("group", "i", "j").applyInArrow(join, "a bigint, b bigint")
 
