@@ -197,6 +197,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         (F.coalesce("component", "doc") == F.col("doc")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """`docs` with its columns, less all but the smallest doc_id of each near-duplicate group.
+
+    Texts without a shingle and rows without doc_id stay. Rows with equal doc_id stay or go together.
+    """
+    others = near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_other")).distinct()
+    return docs.join(others, F.col(doc_id).cast("long") == F.col("_other"), "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-duplicate documents that each document belongs to, and whether it is the one to keep."""
     return near_duplicates(load(spark, tables_dir, "documents"))
