@@ -156,7 +156,7 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS, doc_id: str
     gone = repeated_lines(keyed.select("doc", "copy", F.col(text_at).alias("text")), run_words)
     cuts = stored(gone.groupBy("doc", "copy").agg(F.collect_set("line").alias("gone")), "cut-lines")
     left = F.array_join(F.filter(F.split(text_at, "\n"), lambda line, k: ~F.array_contains("gone", k)), "\n")
-    cut = keyed.join(cuts, ["doc", "copy"], "left").withColumn(
+    cut = keyed.join(cuts.hint("merge"), ["doc", "copy"], "left").withColumn(
         text_at, F.when(F.col("gone").isNull(), F.col(text_at)).otherwise(left))
     kept = cut.where(F.col("gone").isNull() | F.col(text_at).rlike(r"\S"))
     return kept.select(*named.columns).toDF(*docs.columns)
