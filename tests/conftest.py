@@ -1,4 +1,5 @@
 import os
+import tempfile
 import time
 
 import pytest
@@ -13,7 +14,7 @@ def spark():
 
     session = build_session(
         app="tidewater-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": tempfile.mkdtemp(), "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

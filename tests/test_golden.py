@@ -300,3 +300,15 @@ def test_avro_bytes_follow_the_binary_encoding(spark):
     assert bytes(frames[1].value).hex() == ("00" "00000002" "03" "00" "02" "62" "08" + "blue".encode().hex()
                                             + "00" + "02" "8001" + "00")
     assert bytes(frames[1].key).hex() == "00" "00000001" "01"
+
+
+def test_only_one_json_object_is_a_call(spark):
+    from tidewater.plans.calls import call_rejects, decode_calls
+
+    # Made-up messages; the second half is deliberately broken.
+    texts = ['{"crime_id":"a"}', ' {"crime_id":null} ', "{}", "{'crime_id':'x'}", '{"crime_id":"y"} junk', '{"a":1}{"b":2}',
+             '{"crime_id": NaN}', '{"a":1},{"b":2}', "[]", "null", "", '{"crime_id":"z"', None]
+    rows = [("t", 0, k, None, None if text is None else text.encode()) for k, text in enumerate(texts)]
+    feed = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    assert {r.offset for r in decode_calls(feed).collect()} == {0, 1, 2}
+    assert {r.offset for r in call_rejects(feed).collect()} == set(range(3, len(texts)))

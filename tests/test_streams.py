@@ -16,7 +16,7 @@ from tidewater.plans import arrivals, board, ridership
 from tidewater.session import load
 from tidewater.sources.topics import FileTransport
 from tidewater.streaming import jobs
-from tidewater.streaming.calls import hourly_call_counts_exact_stream
+from tidewater.streaming.jobs import hourly_call_counts_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 ENVELOPE = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -50,7 +50,7 @@ SEVEN_BATCHES = [["10:00", "10:00", "10:50"], ["10:51"], ["10:05"], ["11:20"], [
 
 
 def run_calls(spark, root, codes, out, checkpoint):
-    query = hourly_call_counts_exact_stream(spark, FileTransport(root), codes, out, checkpoint,
+    query = hourly_call_counts_stream(spark, FileTransport(root), codes, out, checkpoint,
                                             trigger=AVAILABLE_NOW, per_trigger=1,
                                             schema=spark.createDataFrame([], ENVELOPE).schema)
     query.awaitTermination()

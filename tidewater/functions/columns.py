@@ -65,7 +65,7 @@ def valid_vehicle_id(train_id: str | Column, line: str | Column) -> Column:
     the line's initial, 'L', then three digits, or more digits without a
     leading zero."""
     pattern = F.concat(F.lit("^"), F.upper(F.substring(_col(line), 1, 1)),
-                       F.lit("L([0-9]{3}|[1-9][0-9]{3,})$"))
+                       F.lit(r"L([0-9]{3}|[1-9][0-9]{3,})\z"))
     return F.coalesce(F.regexp_like(_col(train_id), pattern), F.lit(False))
 
 

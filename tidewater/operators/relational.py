@@ -3,7 +3,7 @@
 All are compositions of DataFrame operators, so Catalyst plans them: keyed
 "latest" and "first" picks are ``max_by``/``min_by`` aggregates that combine
 map-side before the shuffle (a hot key never lands whole in one task), and
-lookups broadcast only a side whose row count has been checked.
+whether a lookup is broadcast is left to Spark's size threshold.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup side broadcast to every task; bigger sides are shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -48,23 +45,10 @@ def first_by_key(df: DataFrame, keys: str | Sequence[str], order_by: str | Seque
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values])
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows).  A
-    larger side is returned unmarked, so Spark shuffles it instead.
-    """
-    if dim.isStreaming:
-        return dim
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-                how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact DataFrame (batch or streaming) to a static lookup."""
-    return df.join(checked_broadcast(dim, max_rows), on, how)
+                how: str = "inner") -> DataFrame:
+    """Join a fact DataFrame (batch or streaming) to a static lookup, which Spark broadcasts if it is small."""
+    return df.join(dim, on, how)
 
 
 def known_keys(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:

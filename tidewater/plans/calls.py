@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import strict_timestamp, window_bounds
-from tidewater.operators.relational import checked_broadcast, latest_by_key, preceding_max
+from tidewater.operators.relational import latest_by_key, preceding_max
 from tidewater.schemas import CALL_FIELDS, CALL_TIME_FORMAT, CALL_TOPIC, DISPOSITION_CODE_SCHEMA
 from tidewater.session import load, use_utc
 from tidewater.sources.tables import read_json_array
@@ -27,24 +27,25 @@ DEFAULT_WINDOW = "60 minutes"
 MESSAGES_PER_TRIGGER = 200
 
 # Every field is read as text; call_date_time is parsed afterwards so that a
-# bad date only nulls that field.  The extra column catches undecodable text.
+# bad date only nulls that field.  The extra field marks the end of a message.
 
 
-def _parse_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in fields]
-                        + [T.StructField("_corrupt", T.StringType())])
+def _parse_schema(fields: Sequence[str]) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, "_end"]]))
 
 
 def _parsed(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _parse_schema(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    ok = (F.col("value").isNotNull() & F.is_valid_utf8(text)
-          & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
+    # Spark's parser stops after the first value of a text.  Read as an array
+    # with a marker behind it, a text passes only if it is exactly one object.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), _parse_schema(fields),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    ok = (F.is_valid_utf8(text) & (F.size("_all") == 2) & F.col("_j").isNotNull()
+          & (F.get("_all", F.lit(1))["_end"] == "1"))
     # The parse runs inside a generator (one output row per message): the
     # optimizer does not push filters on a generator's output below it, so
     # each value is parsed once instead of once per predicate and column.
-    once = messages.select("*", F.explode(F.array(parsed)).alias("_j"))
+    once = messages.select("*", F.explode(F.array(parsed)).alias("_all")).withColumn("_j", F.get("_all", F.lit(0)))
     return once.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
@@ -116,10 +117,10 @@ def label_counts(counts: DataFrame, codes: DataFrame) -> DataFrame:
     """Inner-join counts to the code table on the exact disposition code.
 
     Null and unknown codes vanish; two codes sharing a description stay
-    separate rows.  The code table is broadcast after a size check.
+    separate rows.
     """
     lookup = codes.select(F.col("disposition_code").alias("disposition"), "description")
-    joined = counts.join(checked_broadcast(lookup), "disposition", "inner")
+    joined = counts.join(lookup, "disposition", "inner")
     return joined.select(*window_bounds("window"), "original_crime_type_name", "description", "count")
 
 
@@ -146,7 +147,7 @@ def unlabelled_dispositions(decoded: DataFrame, codes: DataFrame) -> DataFrame:
     lookup."""
     per_value = decoded.groupBy("disposition").agg(F.count(F.lit(1)).alias("calls"))
     lookup = codes.select(F.col("disposition_code").alias("disposition"))
-    return per_value.join(checked_broadcast(lookup), "disposition", "left_anti")
+    return per_value.join(lookup, "disposition", "left_anti")
 
 
 def type_variants(decoded: DataFrame) -> DataFrame:
@@ -172,9 +173,9 @@ def late_rows(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER, delay
               size: str = DEFAULT_WINDOW, time_col: str = "call_date_time") -> DataFrame:
     """Decoded rows with their window end and the watermark of their batch,
     and a flag telling whether the stream drops them as late."""
-    # One exchange on the batch number feeds both the per-batch maxima and
-    # the rows joined to their watermark, so the feed is scanned and decoded
-    # once; a batch holds at most ``per_trigger`` rows per partition.
+    # Both the per-batch maxima and the rows joined to their watermark are
+    # dealt out by batch number, which holds at most ``per_trigger`` rows per
+    # partition.
     numbered = batch_numbers(decoded.filter(F.col(time_col).isNotNull()), per_trigger).repartition("_batch")
     maxima = numbered.groupBy("_batch").agg(F.max(time_col).alias("_max"))
     scanned = preceding_max(maxima, [], "_batch", "_max", "_seen")
@@ -264,12 +265,13 @@ def approx_hourly_distinct_calls(spark: SparkSession, tables_dir: str) -> DataFr
     One mergeable HLL sketch per hour, built map-side and unioned after
     the shuffle, so no id list is ever gathered.  The sketch keeps exact
     coupon lists while an hour is small and switches to 2^16 registers
-    (about 0.4% standard error) when it grows.
+    (about 0.4% standard error) when it grows.  Sketches skip empty text, so
+    ids are counted with a character before them.
     """
     decoded = decode_calls(_messages(spark, tables_dir), keep=(), fields=["crime_id", "call_date_time"])
     rows = decoded.filter(F.col("call_date_time").isNotNull() & F.col("crime_id").isNotNull())
     per_hour = rows.groupBy(F.window("call_date_time", DEFAULT_WINDOW).alias("w")).agg(
-        F.hll_sketch_agg("crime_id", SKETCH_LG_K).alias("sketch"))
+        F.hll_sketch_agg(F.concat(F.lit("#"), "crime_id"), SKETCH_LG_K).alias("sketch"))
     return per_hour.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            F.hll_sketch_estimate("sketch").cast("double").alias("distinct_calls"))
 
@@ -291,7 +293,7 @@ def late_call_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded calls that the streamed hourly count ignores as late."""
     decoded = decode_calls(_messages(spark, tables_dir), fields=["crime_id", "call_date_time"])
     rows = late_rows(decoded).filter(F.col("_late"))
-    lateness = F.unix_seconds("watermark") - F.unix_seconds("call_date_time")
+    lateness = F.floor((F.unix_micros("watermark") - F.unix_micros("call_date_time")) / F.lit(1_000_000))
     return rows.select("topic", "partition", "offset", "crime_id", "call_date_time", "window_end",
                        lateness.alias("lateness_seconds"))
 

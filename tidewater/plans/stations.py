@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import line_of, slug
 from tidewater.operators.graph import hop_distances
-from tidewater.operators.relational import checked_broadcast, first_by_key, latest_by_key
+from tidewater.operators.relational import first_by_key, latest_by_key
 from tidewater.schemas import ARRIVAL_TOPIC_PREFIX, LINES
 from tidewater.session import load, use_utc
 from tidewater.sources.tables import ingest_increment
@@ -131,7 +131,7 @@ def profile_misses_from(stops: DataFrame, profiles: DataFrame) -> DataFrame:
     flagged = stops.filter(F.coalesce("red", F.lit(False)) | F.coalesce("blue", F.lit(False))
                            | F.coalesce("green", F.lit(False)))
     named = latest_by_key(flagged, "station_id", "stop_id", values=["station_name"])
-    return named.join(checked_broadcast(profiles.select("station_id")), "station_id", "left_anti")
+    return named.join(profiles.select("station_id"), "station_id", "left_anti")
 
 
 def stop_increment(stops: DataFrame, after: int | None) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,30 +42,13 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-_own_root: dict[int, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
-
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    a local session that names none, as in tests, gets a private folder made
-    and registered as its checkpoint dir; on a cluster that is an error.
-    """
+    """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir`` or the context."""
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = id(sc)
-    if key not in _own_root:
-        _own_root[key] = tempfile.mkdtemp(prefix="tidewater-")
-        sc.setCheckpointDir(_own_root[key])
-    return _own_root[key]
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    return configured
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
@@ -85,6 +67,20 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Run the block with one session setting changed."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Run the block with ``spark.sql.shuffle.partitions`` set to ``n``.
@@ -96,9 +92,5 @@ def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     if n is None:
         yield
         return
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", str(n)):
         yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def staging_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -42,7 +43,7 @@ def replace_table(df: DataFrame, qualified_name: str, partition_by: Sequence[str
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
     spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
-    spark.catalog.createTable(qualified_name, path=folder, source="parquet")
+    spark.catalog.createTable(qualified_name, path=folder, source="parquet", schema=df.schema)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified_name}")
     return folder
@@ -52,21 +53,22 @@ def export_jdbc(df: DataFrame, url: str, table: str, columns: Sequence[str], wri
                 properties: dict[str, str] | None = None, truncate_first: bool = False) -> int:
     """Insert ``columns`` of ``df`` into an existing SQL table.
 
-    At most ``writers`` connections write in parallel (Spark coalesces to
-    that many partitions).  The table is never created: an append to a
-    missing table fails.  ``truncate_first`` empties the table first and
+    ``writers`` connections write in parallel.  The table is never created: a
+    missing one fails before anything is written.  ``truncate_first`` empties the table first and
     keeps its definition, the idempotent load.  Returns the rows written.
     Appends are at-least-once: a retried task may insert its rows again.
     """
-    rows = df.select(*columns)
-    options = {"numPartitions": str(writers), **(properties or {})}
+    options = {"url": url, "dbtable": table, "numPartitions": str(writers), **(properties or {})}
+    df.sparkSession.read.format("jdbc").options(**options).load()
+    written = Observation()
+    rows = df.select(*columns).repartition(writers).observe(written, F.count(F.lit(1)).alias("rows"))
     if truncate_first:
         options["truncate"] = "true"
         mode = "overwrite"
     else:
         mode = "append"
-    rows.write.format("jdbc").option("url", url).option("dbtable", table).options(**options).mode(mode).save()
-    return rows.count()
+    rows.write.format("jdbc").options(**options).mode(mode).save()
+    return written.get["rows"]
 
 
 def truncate_and_load(df: DataFrame, url: str, table: str, columns: Sequence[str], writers: int = 10,
