@@ -19,7 +19,7 @@ from tidewater.session import load
 
 HASHES = 5
 BITS_PER_KEY = 10
-MAX_BITS = 8 * (64 << 20)
+MAX_BITS = 8 * (16 << 20)
 _BLOCK_BITS = 32768
 
 #: Host and path prefix of each rule: a page follows the longest rule that fits it.
@@ -29,13 +29,13 @@ BLOCK_RULES = ("example.com/en/", "net/es/", "net/fr/")
 BLOCKED_TERMS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 
-def _places(key: Column, bits: int, level: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(level * HASHES + k), key), F.lit(bits)) for k in range(HASHES)]
+def _places(key: Column, bits: int, level: int) -> Column:
+    return F.array(*[F.pmod(F.xxhash64(F.lit(level * HASHES + k), key), F.lit(bits)) for k in range(HASHES)])
 
 
 def _filter_bits(keys: DataFrame, bits: int, level: int) -> bytes:
     """The Bloom filter of the column `key`: bit p stands in byte p // 8 at place p % 8."""
-    place = keys.select(F.explode(F.array(*_places(F.col("key"), bits, level))).alias("place"))
+    place = keys.select(F.explode(_places(F.col("key"), bits, level)).alias("place"))
     blocks = place.groupBy((F.col("place") / _BLOCK_BITS).cast("int").alias("block")).agg(
         F.bitmap_construct_agg(F.pmod("place", F.lit(_BLOCK_BITS))).alias("bitmap"))
     out = bytearray(-(-bits // 8))
@@ -53,12 +53,13 @@ class Cascade:
 
     def passes(self, key: Column, level: int) -> Column:
         """Whether the filter of one level accepts a key."""
-        data, bits = F.lit(self.levels[level][0]), self.levels[level][1]
-        accepted = F.lit(True)
-        for place in _places(key, bits, level):
-            byte = F.conv(F.hex(F.substring(data, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-            accepted = accepted & (F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(place, F.lit(8)))), F.lit(2)) == 1)
-        return accepted
+        data, bits = self.levels[level]
+
+        def is_set(place: Column) -> Column:
+            byte = F.ascii(F.decode(F.substring(F.lit(data), (place / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+            return F.getbit(byte, F.pmod(place, F.lit(8)).cast("int")) == 1
+
+        return F.forall(_places(key, bits, level), is_set)
 
     def has(self, key: Column) -> Column:
         """True for listed keys: those whose first rejecting filter has an odd place. Null keys are not listed."""
@@ -103,50 +104,44 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def url_keys(host: Column, path: Column) -> Column:
-    """Every rule that could fit a page: each ending of its host at a dot, with each start of its path that ends in /."""
+def host_keys(host: Column) -> Column:
+    """A host and all hosts above it: its endings at a dot. None for an empty host."""
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    steps = F.split(path, "/")
-    paths = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(steps) - 1)),
-                        lambda k: F.concat(F.array_join(F.slice(steps, 1, k), "/"), F.lit("/")))
-    return F.when((host != "") & path.startswith("/"), F.flatten(F.transform(
-        hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))).otherwise(F.array().cast("array<string>"))
+    endings = F.transform(F.sequence(F.lit(1), F.size(labels)),
+                          lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    return F.when(host != "", endings).otherwise(F.array().cast("array<string>"))
+
+
+def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
+    """The longest of the rules that fit a page; null if none does."""
+    found = F.lit(None).cast("string")
+    for rule in sorted(set(rules), key=lambda r: (len(r), r)):
+        rule_host, slash, rest = rule.partition("/")
+        below = (host == rule_host) | host.endswith("." + rule_host)
+        found = F.when(below & path.startswith(slash + rest), rule).otherwise(found)
+    return found
 
 
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], blocked_hosts: DataFrame,
                url: str = "url") -> DataFrame:
     """Every row of `pages` with host, path, rule and verdict (allow or block).
 
-    A rule is a host and the start of a path that ends in /, as in `example.com/en/`. It fits that
-    host and all below it. The longest fitting rule decides. A page without one is blocked if its
-    host or a host above it is in `blocked_hosts` (column `key`), else allowed. Rules and hosts are
-    looked up in cascades built over all keys of the given pages.
+    A rule is a host and the start of a path, as in `example.com/en/`. It fits that host and all
+    below it. The longest fitting rule decides; one that is in both lists blocks. Rules are few and
+    written by hand, so they are plain conditions. A page without a rule is blocked if its host or a
+    host above it is in `blocked_hosts` (column `key`), else allowed. That list may be long: it is
+    held in a cascade built over all hosts of the given pages.
 
     A null url or one without :// has an empty host and path, no rule, and is allowed. Repeated rows
     stay. Columns of `pages` with the added names are replaced.
     """
-    spark = pages.sparkSession
-    keyed = pages.select(url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")).distinct()
-    universe = keyed.select(F.explode(url_keys(F.col("host"), F.col("path"))).alias("key"))
-
-    def listed(keys: Sequence[str]) -> DataFrame:
-        return spark.createDataFrame([(key,) for key in keys], "key string")
-
-    allowed, blocked = build_cascade(listed(allow), universe), build_cascade(listed(block), universe)
-    hosts = keyed.select(F.explode(url_keys(F.col("host"), F.lit("/"))).alias("key"))
-    barred = build_cascade(blocked_hosts.select(F.concat("key", F.lit("/")).alias("key")), hosts)
-
-    host, path = F.col("host"), F.col("path")
-    fitting = F.filter(url_keys(host, path), lambda key: allowed.has(key) | blocked.has(key))
-    longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("n"), key.alias("key"))))["key"]
-    by_host = F.exists(url_keys(host, F.lit("/")), barred.has)
+    hosts = pages.select(url_host(F.col(url)).alias("host")).distinct()
+    barred = build_cascade(blocked_hosts, hosts.select(F.explode(host_keys(F.col("host"))).alias("key")))
+    by_host = F.when(F.exists(host_keys(F.col("host")), barred.has), "block").otherwise("allow")
+    by_rule = F.when(F.col("rule").isin(*block), "block").otherwise("allow")
     return (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
-            .withColumn("rule", longest)
-            .withColumn("verdict", F.when(F.col("rule").isNotNull(),
-                                          F.when(blocked.has(F.col("rule")), "block").otherwise("allow"))
-                        .otherwise(F.when(by_host, "block").otherwise("allow"))))
+            .withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allow, *block]))
+            .withColumn("verdict", F.when(F.col("rule").isNotNull(), by_rule).otherwise(by_host)))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
