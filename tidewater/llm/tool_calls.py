@@ -35,15 +35,25 @@ def canonical_json(text: Column) -> Column:
 
 
 def dependency_levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level) of calls with an array `needs`: 0 without needs, else one above the highest of them.
-
-    Each round settles the calls whose needs are all settled, so the rounds are as many as the
-    longest chain. Needs that name no call of the conversation do not count. Calls on a cycle, or
-    behind one, have no level.
+    """(conv_id, call_id, level) of calls with turn and an array `needs`.
+
+    Ordered by level, turn and call_id, each call comes after all that it needs. In most
+    conversations the order of turns alone does that, and every level is 0. Only where some call
+    needs one that does not come before it, the level of a call without needs is 0, and that of
+    others one above the highest of their needs. Each round settles the calls whose needs are all
+    settled, so the rounds are as many as the longest chain in those conversations. Needs that name
+    no call of the conversation do not count. There, calls on a cycle, or behind one, have no level.
     """
     nodes = calls.select("conv_id", "call_id")
-    needs = (calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct()
-             .join(nodes.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi"))
+    needed = calls.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("need_turn"))
+    before = (F.col("need_turn") < F.col("turn")) | ((F.col("need_turn") == F.col("turn")) & (F.col("need") < F.col("call_id")))
+    needs = stored(calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct("needs")).alias("need"))
+                   .join(needed, ["conv_id", "need"]).select(
+                       "conv_id", "call_id", "need", F.coalesce(before, F.lit(False)).alias("before")), "all-needs")
+    if needs.where("not before").isEmpty():
+        return nodes.withColumn("level", F.lit(0))
+    tangled = needs.where("not before").select("conv_id").distinct()
+    needs = needs.drop("before").join(tangled, "conv_id", "left_semi")
     open_needs = stored(needs, "call-needs")
     settled = stored(nodes.join(open_needs, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)), "levels")
     done, level = settled, 0
