@@ -75,17 +75,19 @@ def test_staging_table_holds_only_the_latest_run(spark):
 
 
 def test_station_ingest_runs_merge_into_the_dimension(spark, data_root):
-    from tidewater.plans.stations import ingest_stations, station_dimension_from
+    from tidewater.plans.stations import dimension_versions, ingest_stations, station_dimension_from
     from tidewater.session import load
 
     stops = load(spark, os.path.join(data_root, "sf0.001"), "transit_stops")
     root, marks = scratch(), MarkStore(spark, os.path.join(scratch(), "marks"))
     feed = FileTransport(os.path.join(scratch(), "topics"))
-    first = ingest_stations(spark, stops.filter(F.col("stop_id") < 30150), marks, root, 0, feed)
-    second = ingest_stations(spark, stops, marks, root, 1, feed)
+    first = ingest_stations(spark, stops.filter(F.col("stop_id") < 30150), marks, root, feed)
+    # A run that ends between the write and the saved mark: the next one merges the same rows again.
+    ingest_stations(spark, stops, MarkStore(spark, os.path.join(scratch(), "lost")), root)
+    second = ingest_stations(spark, stops, marks, root, feed)
     assert first < second == stops.agg(F.max("stop_id")).first()[0]
     cols = ["line", "station_id", "station_name", "order", "stop_id"]
-    merged = sorted(map(tuple, spark.read.parquet(f"{root}/version=1").select(*cols).collect()), key=str)
+    merged = sorted(map(tuple, spark.read.parquet(dimension_versions(spark, root)[0]).select(*cols).collect()), key=str)
     whole = sorted(map(tuple, station_dimension_from(stops, keep_stop_id=True).select(*cols).collect()), key=str)
     assert merged == whole
     assert feed.read(spark).count() == stops.count()

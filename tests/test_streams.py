@@ -5,6 +5,7 @@ smallest feed tables."""
 import datetime as dt
 import json
 import os
+import struct
 import tempfile
 import time
 
@@ -202,3 +203,58 @@ def test_board_before_any_stream_batch_shows_defaults(spark, sf0001):
                             jobs.weather_state(f"{base}/w")).collect()
     assert live and all((r.train_a, r.train_b, r.entries, r.temperature, r.weather) == ("---", "---", 0, 70, "Sunny")
                         for r in live)
+
+
+def test_state_table_reads_finished_batches_and_snapshots(spark):
+    state = jobs.turnstile_state(f"{fresh_dir()}/state")
+    assert state.read(spark).count() == 0
+
+    def run(*batches):
+        write = state.writer()
+        for number, rows in enumerate(batches):
+            write(spark.createDataFrame(rows, "station_id int, count bigint"), number)
+
+    def found():
+        return {r.station_id: r["count"] for r in state.read(spark).collect()}
+
+    run([(1, 5), (2, 1)], [(1, 12)])
+    # A fresh replay starts again at batch 0 and has not caught up yet.
+    run([(1, 10)])
+    assert found() == {1: 12, 2: 1}
+    state.compact(spark)
+    assert found() == {1: 12, 2: 1}
+    run([(2, 3)])
+    state.compact(spark)
+    run([(3, 1)])
+    assert found() == {1: 12, 2: 3, 3: 1}
+    # A batch folder without the mark of a finished write does not count.
+    spark.createDataFrame([(1, 99, 0)], "station_id int, count bigint, _batch_id bigint").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{state.path}/batch-open-0")
+    assert found() == {1: 12, 2: 3, 3: 1}
+
+
+def test_rejected_and_latest_calls_are_stored(spark, sf0001):
+    from tidewater.plans import calls
+
+    transport, schema = staged_feed(spark, "call_messages", sf0001, 3)
+    base = fresh_dir()
+    state = jobs.latest_calls_state(f"{base}/state")
+    for query in (jobs.rejected_calls_stream(spark, transport, f"{base}/rejected", f"{base}/c1", AVAILABLE_NOW, 1, schema=schema),
+                  jobs.latest_calls_stream(spark, transport, state, f"{base}/c2", AVAILABLE_NOW, 1, schema=schema)):
+        query.awaitTermination()
+    at = ["topic", "partition", "offset"]
+    stored = sorted(map(tuple, spark.read.parquet(f"{base}/rejected").select(*at).collect()))
+    assert stored == sorted(map(tuple, calls.call_decode_rejects(spark, sf0001).select(*at).collect()))
+    latest = calls.latest_call_by_id(spark, sf0001)
+    assert sorted(map(str, state.read(spark).select(*latest.columns).collect())) == sorted(map(str, latest.collect()))
+
+
+def test_turnstile_and_weather_frames_decode(spark):
+    # Made-up messages: byte 0, schema id, then the record.
+    key = b"\0\0\0\0\x01" + b"\x0a"
+    entry = b"\0\0\0\0\x03" + b"\x0e" + b"\x04Oz" + b"\x06red"
+    reading = b"\0\0\0\0\x04" + struct.pack("<d", 71.5) + b"\x0asunny"
+    rows = [("t", 0, k, key, value) for k, value in enumerate([entry, reading, reading[:-1], None])]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary")
+    assert [tuple(r) for r in arrivals.decoded_entries(messages).collect()] == [("t", 0, 0, 5, 7, "Oz", "red")]
+    assert [tuple(r) for r in arrivals.decoded_readings(messages).collect()] == [("t", 0, 1, 5, 71.5, "sunny")]

@@ -14,6 +14,7 @@ parser run over Arrow batches in ``mapInPandas``, one pass per partition.
 
 from __future__ import annotations
 
+import struct
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# (name, Avro kind) of a flat record; kinds: int, long, string,
-# nullable_int, nullable_string ([null, T] unions).
+# (name, Avro kind) of a flat record; kinds: int, long, string, double (read
+# only), nullable_int, nullable_string ([null, T] unions).
 Field = tuple[str, str]
 
-_DDL = {"int": "int", "long": "bigint", "string": "string"}
+_DDL = {"int": "int", "long": "bigint", "string": "string", "double": "double"}
 INT_RANGE = (-(1 << 31), (1 << 31) - 1)
 
 
@@ -126,6 +127,11 @@ def decode_frame(frame, fields: Sequence[Field], known_ids: Sequence[int]) -> tu
                     raise BadBody
                 values.append(frame[pos:pos + size].decode("utf-8"))
                 pos += size
+            elif kind == "double":
+                if pos + 8 > len(frame):
+                    raise BadBody
+                values.append(struct.unpack_from("<d", frame, pos)[0])
+                pos += 8
             else:
                 number, pos = _read_long(frame, pos)
                 if kind == "int" and not INT_RANGE[0] <= number <= INT_RANGE[1]:
@@ -184,6 +190,8 @@ def decode_frames(df: DataFrame, keep: Sequence[tuple[str, str]],
                         out[prefix + name] = pd.array(data, dtype="Int32")
                     elif base == "long":
                         out[prefix + name] = pd.array(data, dtype="Int64")
+                    elif base == "double":
+                        out[prefix + name] = pd.array(data, dtype="Float64")
                     else:
                         out[prefix + name] = pd.Series(data, dtype="object")
             yield pd.DataFrame(out)

@@ -164,8 +164,13 @@ ARRIVAL_VALUE_RECORD = [("station_id", "int"), ("train_id", "string"), ("directi
                         ("line", "string"), ("train_status", "int"), ("prev_station_id", "nullable_int"),
                         ("prev_direction", "nullable_string")]
 ARRIVAL_KEY_RECORD = [("key_ts", "long")]
-VALUE_SCHEMA_ID = 2
+TURNSTILE_VALUE_RECORD = [("station_id", "int"), ("station_name", "string"), ("line", "string")]
+WEATHER_VALUE_RECORD = [("temperature", "double"), ("status", "string")]
+# Ids under which a registry holds the schemas; pass others where it differs.
 KEY_SCHEMA_ID = 1
+VALUE_SCHEMA_ID = 2
+TURNSTILE_SCHEMA_ID = 3
+WEATHER_SCHEMA_ID = 4
 
 
 def encode_arrivals(arrivals: DataFrame, value_id: int = VALUE_SCHEMA_ID, key_id: int = KEY_SCHEMA_ID,
@@ -184,17 +189,36 @@ def refused_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.filter(~ok)
 
 
-def decode_arrivals(messages: DataFrame, value_ids: tuple[int, ...] = (VALUE_SCHEMA_ID,),
+def decode_messages(messages: DataFrame, record: list[avro.Field], value_ids: tuple[int, ...],
                     key_ids: tuple[int, ...] = (KEY_SCHEMA_ID,)) -> DataFrame:
-    """Typed arrival rows from framed Avro messages.  Each message gets a
-    status: 'ok' with its fields, or 'bad_frame', 'unknown_schema' or
-    'bad_body' (value frame checked first, then key) with null fields, so
-    bad messages are set aside with their envelope rather than dropped."""
+    """Typed rows from framed Avro messages keyed by time.  Each message gets
+    a frame_status: 'ok' with the fields of ``record``, or 'bad_frame',
+    'unknown_schema' or 'bad_body' (value frame checked first, then key) with
+    null fields, so bad messages are set aside with their envelope."""
     keep = [("topic", "string"), ("partition", "int"), ("offset", "bigint")]
-    frames = [("value", ARRIVAL_VALUE_RECORD, ""), ("key", ARRIVAL_KEY_RECORD, "")]
+    frames = [("value", record, "value_"), ("key", ARRIVAL_KEY_RECORD, "")]
     decoded = avro.decode_frames(messages, keep, frames, {"value": value_ids, "key": key_ids})
-    return decoded.select("topic", "partition", "offset", "status", "key_ts",
-                          *[name for name, _ in ARRIVAL_VALUE_RECORD])
+    return decoded.select("topic", "partition", "offset", F.col("status").alias("frame_status"), "key_ts",
+                          *[F.col(f"value_{name}").alias(name) for name, _ in record])
+
+
+def decode_arrivals(messages: DataFrame, value_ids: tuple[int, ...] = (VALUE_SCHEMA_ID,),
+                    key_ids: tuple[int, ...] = (KEY_SCHEMA_ID,)) -> DataFrame:
+    """Typed arrival rows from framed Avro messages, with the frame status in
+    ``status``; see ``decode_messages``."""
+    return decode_messages(messages, ARRIVAL_VALUE_RECORD, value_ids, key_ids).withColumnRenamed("frame_status", "status")
+
+
+def decoded_entries(messages: DataFrame, value_ids: tuple[int, ...] = (TURNSTILE_SCHEMA_ID,)) -> DataFrame:
+    """Turnstile rows of the broker messages whose frames decode."""
+    rows = decode_messages(messages, TURNSTILE_VALUE_RECORD, value_ids)
+    return rows.filter(F.col("frame_status") == "ok").drop("frame_status")
+
+
+def decoded_readings(messages: DataFrame, value_ids: tuple[int, ...] = (WEATHER_SCHEMA_ID,)) -> DataFrame:
+    """Weather readings of the broker messages whose frames decode."""
+    rows = decode_messages(messages, WEATHER_VALUE_RECORD, value_ids)
+    return rows.filter(F.col("frame_status") == "ok").drop("frame_status")
 
 
 def decoded_arrivals(messages: DataFrame) -> DataFrame:

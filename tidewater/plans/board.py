@@ -27,15 +27,18 @@ WEATHER_ORDER = ["key_ts", "partition", "offset"]
 LINE_RANK = {"blue": 0, "green": 1, "red": 2}
 
 
-def latest_weather(weather: DataFrame) -> DataFrame:
+def latest_weather(weather: DataFrame, keep_order: bool = False) -> DataFrame:
     """Exactly one row: the last reading by (key_ts, partition, offset), or
-    the defaults before any reading, with its display form."""
-    last = weather.agg(F.max_by(F.struct("temperature", "status"), F.struct(*WEATHER_ORDER)).alias("w"))
+    the defaults before any reading, with its display form.  With
+    ``keep_order`` the reading's order columns are returned too."""
+    order = F.struct(*WEATHER_ORDER)
+    last = weather.agg(F.max_by(F.struct("temperature", "status"), order).alias("w"), F.max(order).alias("at"))
     temperature = F.coalesce(F.col("w.temperature"), F.lit(DEFAULT_TEMPERATURE))
     status = F.coalesce(F.col("w.status"), F.lit(DEFAULT_STATUS))
     return last.select(temperature.alias("temperature"), status.alias("status"),
                        truncate_int(temperature).alias("temperature_display"),
-                       display_label(status, title=True).alias("status_label"))
+                       display_label(status, title=True).alias("status_label"),
+                       *([f"at.{c}" for c in WEATHER_ORDER] if keep_order else []))
 
 
 def _line_rank(line: Column) -> Column:

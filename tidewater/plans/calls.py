@@ -22,6 +22,8 @@ from tidewater.session import load, use_utc
 from tidewater.sources.tables import read_json_array
 
 TRIPLE = ["original_crime_type_name", "disposition", "call_date_time"]
+# Order in which the messages of a call were received.
+CALL_ORDER = ["timestamp", "partition", "offset"]
 DEFAULT_DELAY = "10 minutes"
 DEFAULT_WINDOW = "60 minutes"
 MESSAGES_PER_TRIGGER = 200
@@ -173,11 +175,10 @@ def late_rows(decoded: DataFrame, per_trigger: int = MESSAGES_PER_TRIGGER, delay
               size: str = DEFAULT_WINDOW, time_col: str = "call_date_time") -> DataFrame:
     """Decoded rows with their window end and the watermark of their batch,
     and a flag telling whether the stream drops them as late."""
-    # Both the per-batch maxima and the rows joined to their watermark are
-    # dealt out by batch number, which holds at most ``per_trigger`` rows per
-    # partition.
-    numbered = batch_numbers(decoded.filter(F.col(time_col).isNotNull()), per_trigger).repartition("_batch")
-    maxima = numbered.groupBy("_batch").agg(F.max(time_col).alias("_max"))
+    numbered = batch_numbers(decoded.filter(F.col(time_col).isNotNull()), per_trigger)
+    # One row per batch.  They are computed once and kept, as the running
+    # maximum reads them twice; the feed is read here and for the join only.
+    maxima = numbered.groupBy("_batch").agg(F.max(time_col).alias("_max")).checkpoint()
     scanned = preceding_max(maxima, [], "_batch", "_max", "_seen")
     marks = scanned.select("_batch", (F.col("_seen") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
     tagged = numbered.join(marks, "_batch", "left")
@@ -248,11 +249,10 @@ def calls_without_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_call_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last message received per crime id, by (broker time, partition, offset)."""
-    decoded = decode_calls(_messages(spark, tables_dir), keep=("timestamp", "partition", "offset"))
+    decoded = decode_calls(_messages(spark, tables_dir), keep=CALL_ORDER)
     values = ["original_crime_type_name", "call_date_time", "disposition", "address",
               "address_type", "common_location", "partition", "offset"]
-    return latest_by_key(decoded.filter(F.col("crime_id").isNotNull()), "crime_id",
-                         ["timestamp", "partition", "offset"], values=values)
+    return latest_by_key(decoded.filter(F.col("crime_id").isNotNull()), "crime_id", CALL_ORDER, values=values)
 
 
 # HLL sketch size, log2 of the register count: about 0.4% standard error.

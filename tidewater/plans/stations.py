@@ -14,7 +14,7 @@ from tidewater.functions.columns import line_of, slug
 from tidewater.operators.graph import hop_distances
 from tidewater.operators.relational import first_by_key, latest_by_key
 from tidewater.schemas import ARRIVAL_TOPIC_PREFIX, LINES
-from tidewater.session import load, use_utc
+from tidewater.session import child_folders, load, use_utc
 from tidewater.sources.tables import ingest_increment
 
 STATION_COLUMNS = ["station_id", "station_name", "order", "line"]
@@ -142,28 +142,37 @@ def stop_increment(stops: DataFrame, after: int | None) -> tuple[DataFrame, Data
     return rows, mark
 
 
-def ingest_stations(spark: SparkSession, source: DataFrame, marks, dimension_root: str, version: int,
+def dimension_versions(spark: SparkSession, dimension_root: str) -> tuple[str | None, int]:
+    """Folder of the newest finished version of the dimension, and the next free number."""
+    numbers = {int(name.removeprefix("version-")): done
+               for name, done in child_folders(spark, dimension_root).items() if name.startswith("version-")}
+    newest = max((n for n, done in numbers.items() if done), default=None)
+    return (None if newest is None else f"{dimension_root}/version-{newest}"), max(numbers, default=-1) + 1
+
+
+def ingest_stations(spark: SparkSession, source: DataFrame, marks, dimension_root: str,
                     transport=None, topic: str = "transit.stations.transformed") -> int:
     """One run of the stop ingest: read the stop rows above the saved mark,
     publish their station records as JSON (when a transport is given),
-    merge them into the dimension and write it as ``version``; the mark is
-    saved after the write.  Returns the new mark.
+    merge them into the newest version of the dimension and write the next;
+    the mark is saved after the write.  Returns the new mark.
 
     Each version is a new folder, so a reader of the previous version is
-    never disturbed; rerunning an increment leaves the same dimension.
+    never disturbed.  After a crash the next run merges the same increment
+    again, which leaves the same dimension.
     """
     cols = ["line", "station_id", "station_name", "order", "stop_id"]
-    previous = f"{dimension_root}/version={version - 1}"
+    previous, number = dimension_versions(spark, dimension_root)
 
     def write(increment: DataFrame) -> None:
         records = station_records(increment)
         if transport is not None:
             value = F.encode(F.to_json(F.struct(*STATION_COLUMNS)), "UTF-8")
             transport.write(records.select(F.lit(None).cast("binary").alias("key"), value.alias("value")), topic)
-        stored = (spark.read.parquet(previous).select(*cols) if version > 0
+        stored = (spark.read.parquet(previous).select(*cols) if previous
                   else spark.createDataFrame([], "line string, station_id int, station_name string, "
                                                  "order int, stop_id int"))
-        merge_stations(stored, records).write.parquet(f"{dimension_root}/version={version}")
+        merge_stations(stored, records).write.parquet(f"{dimension_root}/version-{number}")
 
     return ingest_increment(source, "stop_id", marks.load("transit_stops"), write, marks, "transit_stops")
 

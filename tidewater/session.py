@@ -67,6 +67,23 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def child_folders(spark: SparkSession, root: str) -> dict[str, bool]:
+    """Names of the folders in ``root``, and whether Spark finished writing each."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(sc._jsc.hadoopConfiguration())
+    found = {s.getPath().getName(): False for s in fs.globStatus(path(root, "*")) or [] if s.isDirectory()}
+    marks = fs.globStatus(path(root, "*/_SUCCESS")) or []
+    return found | {s.getPath().getParent().getName(): True for s in marks}
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Put the mark in ``folder`` that Spark's own writers leave when they are done."""
+    sc = spark.sparkContext
+    mark = sc._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    mark.getFileSystem(sc._jsc.hadoopConfiguration()).create(mark).close()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Run the block with one session setting changed."""

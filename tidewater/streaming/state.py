@@ -1,59 +1,93 @@
 """Current-state tables fed by streams.
 
-A stream's ``foreachBatch`` appends each micro-batch's changed rows, tagged
-with the batch id, to a Parquet table; readers take the latest row per key.
-Appends go through Spark's commit protocol, so readers only ever see whole,
-committed batches, and a retried batch only appends rows equal to those it
-already wrote, which the latest-per-key read absorbs.  Nothing is updated
-in place, so the table works on any shared file system.
+A stream's ``foreachBatch`` writes each micro-batch's changed rows to a folder
+of its own; readers take the latest row per key over all finished folders, so
+they see whole batches only.  ``compact`` folds what is finished into a
+snapshot, which readers then take in place of the folders it covers.  Nothing
+is updated in place, so the table works on any shared file system.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.relational import latest_by_key
+from tidewater.session import child_folders, mark_finished
+
+_SNAPSHOT = re.compile(r"snapshot-(\d+)-\w+")
 
 
 class StateTable:
     """A keyed current-state table at ``path``.
 
     ``order_by`` orders the versions of a key (for example the event order
-    the stream folds by); the batch id breaks ties, so a later batch wins.
+    the stream folds by).  It must tell versions apart by the data alone: batch
+    ids start again with a fresh checkpoint, so they only break ties.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order_by: Sequence[str] = (), schema: str | None = None):
+    def __init__(self, path: str, keys: Sequence[str], order_by: Sequence[str], schema: str):
         self.path = path
         self.keys = list(keys)
         self.order_by = list(order_by)
         self.schema = schema
 
-    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
-
     def writer(self, also: Callable[[DataFrame, int], None] | None = None):
-        """A ``foreachBatch`` function: optional extra sink, then append."""
+        """A ``foreachBatch`` function: optional extra sink, then the batch's folder.
+
+        A batch that Spark retries rewrites its folder.  One that a restarted
+        stream runs again gets a second folder with equal rows.
+        """
+        run = uuid.uuid4().hex
 
         def write(batch: DataFrame, batch_id: int) -> None:
             if also is not None:
                 also(batch, batch_id)
-            self.append_batch(batch, batch_id)
+            tagged = batch.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+            tagged.write.mode("overwrite").parquet(f"{self.path}/batch-{run}-{batch_id}")
 
         return write
 
+    def _finished(self, spark: SparkSession) -> tuple[set[str], set[str], str | None, int]:
+        """Batch folders to read, those that the newest snapshot covers, and that snapshot's folder and number."""
+        finished = {name for name, done in child_folders(spark, self.path).items() if done}
+        batches = {name for name in finished if name.startswith("batch-")}
+        number, snapshot = max(((int(m[1]), m[0]) for m in map(_SNAPSHOT.fullmatch, finished) if m), default=(0, None))
+        if snapshot is None:
+            return batches, set(), None, 0
+        listed = spark.read.schema("folder string").parquet(f"{self.path}/{snapshot}/covered")
+        covered = {row.folder for row in listed.collect()}
+        return batches - covered, covered, snapshot, number
+
+    def _latest(self, spark: SparkSession, batches: set[str], snapshot: str | None) -> DataFrame:
+        folders = sorted(batches) + ([f"{snapshot}/rows"] if snapshot else [])
+        schema = f"{self.schema}, _batch_id bigint"
+        log = (spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders]) if folders
+               else spark.createDataFrame([], schema))
+        values = [c for c in log.columns if c not in self.keys]
+        return latest_by_key(log, self.keys, [*self.order_by, "_batch_id"], values=values)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """Latest row per key over all committed batches; with a ``schema``,
-        a table no batch has reached yet reads as empty."""
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception as exc:  # nothing committed yet
-            if self.schema is None or "PATH_NOT_FOUND" not in str(exc):
-                raise
-            log = spark.createDataFrame([], f"{self.schema}, _batch_id bigint")
-        values = [c for c in log.columns if c not in self.keys and c != "_batch_id"]
-        order = [*self.order_by, "_batch_id"]
-        values = [c for c in values if c not in self.order_by]
-        return latest_by_key(log, self.keys, order, values=values + list(self.order_by))
+        """Latest row per key over all finished batches; empty before the first."""
+        batches, _, snapshot, _ = self._finished(spark)
+        return self._latest(spark, batches, snapshot).drop("_batch_id")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write a snapshot of the table with the names of all batch folders it covers.
+
+        Run it in one process at a time; streams and readers may go on
+        meanwhile.  Covered folders stay for readers that have them open.
+        """
+        batches, covered, snapshot, number = self._finished(spark)
+        if not batches:
+            return
+        folder = f"{self.path}/snapshot-{number + 1}-{uuid.uuid4().hex}"
+        self._latest(spark, batches, snapshot).write.parquet(f"{folder}/rows")
+        names = [(name,) for name in sorted(batches | covered)]
+        spark.createDataFrame(names, "folder string").write.parquet(f"{folder}/covered")
+        # The mark comes last, so nobody reads half a snapshot.
+        mark_finished(spark, folder)
