@@ -5,7 +5,7 @@ import random
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.hamming_search import nearest_codes, sign_codes
-from tidewater.llm.tool_calls import link_tool_calls
+from tidewater.llm.tool_calls import dependency_levels, link_tool_calls
 from tidewater.llm.url_filter import build_cascade, judge_urls
 
 
@@ -73,3 +73,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "x"): (1, "linked", []), (1, "y"): (0, "unanswered", ["missing q"]), (1, "z"): (None, "orphan", []),
         (2, "x"): (None, "unanswered", ["unknown tool"]), (2, "w"): (0, "unanswered", ["unknown m", "wrong type q"])}
     assert found[1, "x"].canonical == '{"arguments":{"n":{"a":2,"b":1},"q":"é"},"id":"x","name":"find","result":"done"}'
+
+
+def test_level_is_the_depth_of_a_call(spark):
+    # Made-up calls: a chain in the order of turns, one against it, calls with several needs, a cycle and one behind it.
+    rows = [(1, f"c{k:02}", k, [f"c{k - 1:02}"]) for k in range(21)] + [(2, f"c{k:02}", k, [f"c{k + 1:02}"]) for k in range(6)]
+    rows += [(3, f"c{k:02}", k, [f"c{j:02}" for j in (k - 1, k - 3)]) for k in range(9)]
+    rows += [(4, "a", 1, ["b"]), (4, "b", 2, ["a"]), (4, "c", 3, ["b", "d"]), (4, "d", 4, None)]
+    calls = spark.createDataFrame(rows, "conv_id bigint, call_id string, turn bigint, needs array<string>")
+    found = {(r.conv_id, r.call_id): r.level for r in dependency_levels(calls).collect()}
+    assert found == ({(1, f"c{k:02}"): k for k in range(21)} | {(2, f"c{k:02}"): 5 - k for k in range(6)}
+                     | {(3, f"c{k:02}"): k for k in range(9)} | {(4, "a"): None, (4, "b"): None, (4, "c"): None, (4, "d"): 0})

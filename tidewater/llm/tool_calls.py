@@ -35,38 +35,34 @@ def canonical_json(text: Column) -> Column:
 
 
 def dependency_levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level) of calls with turn and an array `needs`.
-
-    Ordered by level, turn and call_id, each call comes after all that it needs. In most
-    conversations the order of turns alone does that, and every level is 0. Only where some call
-    needs one that does not come before it, the level of a call without needs is 0, and that of
-    others one above the highest of their needs. Each round settles the calls whose needs are all
-    settled, so the rounds are as many as the longest chain in those conversations. Needs that name
-    no call of the conversation do not count. There, calls on a cycle, or behind one, have no level.
+    """(conv_id, call_id, level) of calls with an array `needs`.
+
+    The level of a call without needs is 0, and that of others one above the highest of their needs.
+    Needs that name no call of the conversation do not count. Calls on a cycle, or behind one, have
+    no level.
+
+    A level is the highest of a call's terms: a number, or a number above the level of a need. Each
+    round puts the need's own terms in its place, which doubles how far the terms reach, so the
+    rounds grow with the logarithm of the longest chain. Where calls have one need each, the terms
+    never become more; otherwise they are at most the pairs of calls of a conversation.
     """
     nodes = calls.select("conv_id", "call_id")
-    needed = calls.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("need_turn"))
-    before = (F.col("need_turn") < F.col("turn")) | ((F.col("need_turn") == F.col("turn")) & (F.col("need") < F.col("call_id")))
-    needs = stored(calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct("needs")).alias("need"))
-                   .join(needed, ["conv_id", "need"]).select(
-                       "conv_id", "call_id", "need", F.coalesce(before, F.lit(False)).alias("before")), "all-needs")
-    if needs.where("not before").isEmpty():
-        return nodes.withColumn("level", F.lit(0))
-    tangled = needs.where("not before").select("conv_id").distinct()
-    needs = needs.drop("before").join(tangled, "conv_id", "left_semi")
-    open_needs = stored(needs, "call-needs")
-    settled = stored(nodes.join(open_needs, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)), "levels")
-    done, level = settled, 0
-    while not open_needs.isEmpty():
-        level += 1
-        met = settled.select("conv_id", F.col("call_id").alias("need"))
-        left = stored(open_needs.join(met, ["conv_id", "need"], "left_anti"), "call-needs")
-        waiting = open_needs.select("conv_id", "call_id").distinct()
-        settled = stored(waiting.join(left, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(level)), "levels")
-        if settled.isEmpty():
-            break
-        done, open_needs = done.union(settled), left
-    return done
+    needs = (calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("need"))
+             .join(nodes.withColumnRenamed("call_id", "need"), ["conv_id", "need"]))
+    terms = stored(needs.select("conv_id", "call_id", "need", F.lit(1).alias("above")).union(
+        nodes.select("conv_id", "call_id", F.lit(None).cast("string"), F.lit(0))), "level-terms")
+    most = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    reach = 1
+    # A term that reaches further than there are calls goes round a cycle.
+    while reach <= most and not terms.where("need is not null").isEmpty():
+        own = terms.select("conv_id", F.col("call_id").alias("need"), F.col("need").alias("next"), F.col("above").alias("more"))
+        further = terms.where("need is not null").join(own, ["conv_id", "need"]).select(
+            "conv_id", "call_id", F.col("next").alias("need"), (F.col("above") + F.col("more")).alias("above"))
+        terms = stored(terms.where("need is null").union(further).groupBy("conv_id", "call_id", "need").agg(
+            F.max("above").alias("above")), "level-terms")
+        reach *= 2
+    return terms.groupBy("conv_id", "call_id").agg(
+        F.when(F.count("need") == 0, F.max("above")).alias("level"))
 
 
 def _faults(arguments: Column, declared: Column) -> Column:
