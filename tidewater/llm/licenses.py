@@ -1,7 +1,9 @@
-"""Licence statements in documents, by a trained paragraph classifier that templates confirm.
+"""Licence statements in documents, by a trained passage classifier that templates confirm.
 
-A paragraph is a line. Its words and word pairs, hashed, are the sparse features of a multinomial
-logistic regression with one class for each licence family and one for all other text. The
+A paragraph is a run of lines with words. Its passages are its single lines and overlapping windows
+of its words, so that wrapped notices and those inside longer text are read whole. A passage's words
+and word pairs, hashed, are the sparse features of a multinomial logistic regression with one class
+for each licence family and one for all other text. The
 classifier learns from the templates below, cut and mixed with corpus words, and from ordinary
 paragraphs of the corpus. A held-out part of these examples calibrates its probabilities. A
 statement that it is not sure about, or that shares too few word pairs with the family's templates,
@@ -11,6 +13,7 @@ is reported as unknown.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,8 @@ SAMPLE_PARAGRAPHS = 4000
 FEATURE_BITS = 16
 LEAST_PROBABILITY = 0.8
 LEAST_SHARED = 0.5
+#: Words in a window; the next one begins a third of that later.
+WINDOWS = (12, 24, 48)
 
 
 def _features(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,25 +118,96 @@ def train_classifier(ordinary: list[str], rounds: int = 200, decay: float = 1e-4
     return weights * scales[int(np.argmin(loss))]
 
 
-def _shared(paragraphs: pa.Array) -> np.ndarray:
-    """Largest share of a template's word pairs that a paragraph holds, for each paragraph and class."""
-    hashes, owner, pair = _features(paragraphs)
-    hashes, owner = hashes[pair], owner[pair]
-    best = np.zeros((len(paragraphs), len(FAMILIES)))
+def _passages(hashes: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every line with words and of the windows of every paragraph.
+
+    Line k has the words from offset k to offset k + 1; `begins` are the first lines of the texts.
+    """
+    full = np.diff(offsets) > 0
+    fresh = full.copy()
+    fresh[1:] &= ~full[:-1]
+    firsts = begins[begins < len(full)]
+    fresh[firsts] = full[firsts]
+    first = offsets[:-1][fresh]
+    end = np.append(first[1:], len(hashes))[:len(first)]
+    starts, ends = [offsets[:-1][full]], [offsets[1:][full]]
+    for width in WINDOWS:
+        step = width // 3
+        n = 1 + np.maximum(0, -(-(end - first - width) // step))
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        starts.append(np.repeat(first, n) + place * step)
+        ends.append(np.minimum(starts[-1] + width, np.repeat(end, n)))
+    return np.concatenate(starts), np.concatenate(ends)
+
+
+def _passage_logits(hashes: np.ndarray, pairs: np.ndarray, start: np.ndarray, end: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What `_logits` gives for each passage, from running sums over all words and pairs."""
+    shift = np.uint64(64 - FEATURE_BITS)
+    word, pair = (hashes >> shift).astype(np.int64), (pairs >> shift).astype(np.int64)
+    count = np.sqrt(2 * (end - start) - 1)
+    out = np.empty((len(start), weights.shape[1]))
+    for c in range(weights.shape[1]):
+        own = np.ascontiguousarray(weights[:, c])
+        by_word, by_pair = (np.concatenate([[0.0], np.cumsum(own[slot])]) for slot in (word, pair))
+        out[:, c] = (by_word[end] - by_word[start] + by_pair[end - 1] - by_pair[start]) / count + own[-1]
+    return out
+
+
+@lru_cache
+def _template_pairs() -> list[tuple[int, np.ndarray]]:
+    """Class and different word pairs of every template."""
+    found = []
     for c, family in enumerate(FAMILIES[1:], 1):
         for notice in TEMPLATES[family]:
-            own, _, own_pair = _features(pa.array([notice]))
-            own = np.unique(own[own_pair])
-            hit = np.isin(hashes, own)
-            found = np.unique(np.stack([owner[hit].astype(np.uint64), hashes[hit]]), axis=1)[0].astype(np.int64)
-            best[:, c] = np.maximum(best[:, c], np.bincount(found, minlength=len(paragraphs)) / len(own))
+            hashes, _, pair = _features(pa.array([notice]))
+            found.append((c, np.unique(hashes[pair])))
+    return found
+
+
+def _shared(pairs: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Largest share of a template's word pairs that a passage holds, for each passage and class."""
+    size = end - start - 1
+    owner = np.repeat(np.arange(len(start)), size)
+    held = pairs[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(start, size)]
+    best = np.zeros((len(start), len(FAMILIES)))
+    for c, own in _template_pairs():
+        place = np.minimum(np.searchsorted(own, held), len(own) - 1)
+        hit = own[place] == held
+        found = np.unique(owner[hit] * len(own) + place[hit]) // len(own)
+        best[:, c] = np.maximum(best[:, c], np.bincount(found, minlength=len(start)) / len(own))
     return best
 
 
+def _statements(hashes: np.ndarray, offsets: np.ndarray, begins: np.ndarray, weights: np.ndarray) -> list[tuple]:
+    """(line, family, probability, shared) of the passages that read like a licence, in the order of lines.
+
+    Of passages that overlap the one counts that is sure, shares most with a template and is shortest.
+    """
+    if not len(hashes):
+        return []
+    pairs = mix(hashes[:-1] + hashes[1:] * np.uint64(3))
+    start, end = _passages(hashes, offsets, begins)
+    chance = _probabilities(_passage_logits(hashes, pairs, start, end, weights))
+    likely = np.flatnonzero(chance[:, 0] < 0.5)
+    start, end, chance = start[likely], end[likely], chance[likely]
+    shared = _shared(pairs, start, end)
+    family = chance[:, 1:].argmax(1) + 1
+    rows = np.arange(len(likely))
+    probability, own = chance[rows, family], shared[rows, family]
+    sure = (probability >= LEAST_PROBABILITY) & (own >= LEAST_SHARED)
+    taken, found = np.zeros(len(hashes), bool), []
+    for k in np.lexsort((start, end - start, -own, ~sure)).tolist():
+        if (sure[k] or shared[k].max() > 0) and not taken[start[k]:end[k]].any():
+            taken[start[k]:end[k]] = True
+            line = int(np.searchsorted(offsets, start[k], "right")) - 1
+            found.append((line, FAMILIES[family[k]] if sure[k] else "unknown", float(probability[k]), float(own[k])))
+    return sorted(found)
+
+
 def license_statements(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """`docs` without the text, with `licenses`: an array of (line, family, probability, shared).
 
-    family is one of the template families, or unknown where the paragraph reads like a licence but
+    line is where the passage begins that shows the notice. family is one of the template families, or unknown where it reads like a licence but
     the classifier is less sure than LEAST_PROBABILITY or the templates share less than
     LEAST_SHARED of their word pairs. Every paragraph of every text is read. Null and empty texts
     have an empty array. Repeated rows stay; a column named `licenses` is replaced. Nothing is shuffled.
@@ -147,21 +223,13 @@ def license_statements(docs: DataFrame, weights: np.ndarray, text: str = "text")
         for batch in batches:
             for part in slices(batch, text):
                 split = [(value.as_py() or "").split("\n") for value in part[text]]
-                paragraphs = pa.array([line for lines in split for line in lines], pa.string())
-                owner = np.repeat(np.arange(len(split)), list(map(len, split)))
                 start = np.concatenate([[0], np.cumsum(list(map(len, split)))])
-                chance = _probabilities(_logits(paragraphs, sent.value))
-                likely = np.flatnonzero(chance[:, 0] < 0.5)
+                hashes, offsets = words(pa.array([line for lines in split for line in lines], pa.string()), MARKS)
                 out: list[list[dict]] = [[] for _ in split]
-                if len(likely):
-                    shared = _shared(paragraphs.take(pa.array(likely)))
-                    for k, line in enumerate(likely.tolist()):
-                        c = int(chance[line, 1:].argmax()) + 1
-                        sure = chance[line, c] >= LEAST_PROBABILITY and shared[k, c] >= LEAST_SHARED
-                        if sure or shared[k].max() > 0:
-                            out[owner[line]].append({"line": line - int(start[owner[line]]),
-                                                     "family": FAMILIES[c] if sure else "unknown",
-                                                     "probability": float(chance[line, c]), "shared": float(shared[k, c])})
+                for line, family, probability, shared in _statements(hashes, offsets, start[:-1], sent.value):
+                    owner = int(np.searchsorted(start, line, "right")) - 1
+                    out[owner].append({"line": line - int(start[owner]), "family": family, "probability": probability,
+                                       "shared": shared})
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in carried), pa.array(out, kind)],
                                                  names=[*carried, "licenses"])
 
