@@ -45,6 +45,13 @@ def test_cascade_is_exact_over_its_universe(spark):
         assert found == set(listed)
 
 
+def test_long_list_takes_several_cascades(spark):
+    keys = [f"key{k}" for k in range(2000)]
+    universe = spark.createDataFrame([(k,) for k in [*keys, None]], "key string")
+    barred = build_cascade(spark.createDataFrame([(k,) for k in keys[::2]], "key string"), universe, max_bits=6000)
+    assert {r.key for r in universe.where(barred.has(universe["key"])).collect()} == set(keys[::2])
+
+
 def test_url_rules(spark):
     urls = {"https://WWW.a.com/en/1?x": ("www.a.com", "/en/1", "a.com/en/", "block"), "http://b.com/en/#t": ("b.com", "/en/", "com/", "allow"),
             "http://xa.com/en/": ("xa.com", "/en/", "com/", "allow"), "http://bad.org/x": ("bad.org", "/x", None, "block"),

@@ -19,6 +19,7 @@ from tidewater.session import load
 
 HASHES = 5
 BITS_PER_KEY = 10
+#: Of one filter; longer lists take several.
 MAX_BITS = 8 * (16 << 20)
 _BLOCK_BITS = 32768
 
@@ -69,13 +70,31 @@ class Cascade:
         return F.coalesce(result & key.isNotNull(), F.lit(False))
 
 
+def _half(key: Column, bit: int) -> Column:
+    """One bit of a hash that no filter uses."""
+    return F.getbit(F.xxhash64(F.lit(-1), key), F.lit(bit))
+
+
+@dataclass
+class Halves:
+    """A cascade, or halves again, for the keys without and with one bit of their hash."""
+
+    bit: int
+    without: Cascade | Halves
+    having: Cascade | Halves
+
+    def has(self, key: Column) -> Column:
+        """True for listed keys, each looked up in its own cascade. Null keys are not listed."""
+        return F.when(_half(key, self.bit) == 1, self.having.has(key)).otherwise(self.without.has(key))
+
+
 def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = BITS_PER_KEY,
-                  max_bits: int = MAX_BITS) -> Cascade:
+                  max_bits: int = MAX_BITS, bit: int = 0) -> Cascade | Halves:
     """Filters that tell exactly which keys of `universe` are in `listed`. Both have a string column `key`.
 
     The keys themselves never leave the executors; the driver holds about `bits_per_key` bits for
-    each listed key. A list whose filter would pass `max_bits` is refused: split it by key range and
-    build one cascade for each part. Null keys and repeated keys count for nothing. An empty list
+    each listed key. Where a filter would pass `max_bits`, the keys are halved by their hash, from
+    `bit` on, until every part has a cascade of its own. Null keys and repeated keys count for nothing. An empty list
     gives a cascade without filters, which holds no key.
     """
     inside = stored(listed.select("key").where("key is not null").distinct(), "listed-keys")
@@ -86,8 +105,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = BI
     while (count := encode.count()) > 0:
         level = len(cascade.levels)
         bits = max(64, bits_per_key * count)
-        if bits > max_bits:
-            raise ValueError(f"{count} keys need {bits} bits; at most {max_bits} are sent with a plan")
+        if bits > max_bits and count > 1:
+            parts = [build_cascade(*(keys.where(_half(F.col("key"), bit) == side) for keys in (inside, outside)),
+                                   bits_per_key, max_bits, bit + 1) for side in (0, 1)]
+            return Halves(bit, *parts)
         cascade.levels.append((_filter_bits(encode, bits, level), bits))
         encode, against = stored(against.where(cascade.passes(F.col("key"), level)), "accepted-keys"), encode
     return cascade
