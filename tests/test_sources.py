@@ -121,3 +121,15 @@ def test_published_calls_come_back_from_the_topic(spark, data_root):
     again = calls.decode_calls(back.select("topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
                                            F.lit(None).cast("timestamp").alias("timestamp"), "key", "value"), keep=())
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, decoded.collect()), key=str)
+
+
+def test_partitioned_staging_holds_the_latest_week_even_when_it_is_empty(spark):
+    database = "tidewater_test_partitioned"
+    staging_database(spark, database, scratch())
+    name = f"{database}.orders"
+    rows = spark.createDataFrame([(1, "US", "US"), (2, "", ""), (3, "it's", "it's")],
+                                 "order_id bigint, country string, part string")
+    for week in (rows, rows.limit(0), rows.where("order_id = 2")):
+        replace_table(week, name, partition_by=["part"])
+        staged = spark.table(name).select("order_id", "country").collect()
+        assert sorted(map(tuple, staged)) == sorted(map(tuple, week.select("order_id", "country").collect()))

@@ -15,6 +15,10 @@ def staging_database(spark: SparkSession, database: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def replace_table(df: DataFrame, qualified_name: str, partition_by: Sequence[str] = (),
                   root: str | None = None) -> str:
     """Point the staging table ``database.table`` at exactly the rows of
@@ -43,7 +47,10 @@ def replace_table(df: DataFrame, qualified_name: str, partition_by: Sequence[str
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
     spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
-    spark.catalog.createTable(qualified_name, path=folder, source="parquet", schema=df.schema)
+    columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in df.schema)
+    parts = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {qualified_name} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified_name}")
     return folder
