@@ -1,34 +1,26 @@
-"""Registry-framed Avro messages for flat records.
+"""Registry-framed Avro messages for flat records, as column expressions.
 
 A frame is byte 0, the schema id as 4 big-endian bytes, then the Avro
 binary encoding of one record.  The records here are flat: int and long
-fields are zigzag varints, strings a varint byte length and UTF-8 bytes, and
-a ``[null, T]`` union a varint branch index (0 null, 1 value) then T.
-
-Encoding is a column expression: each field's varint bytes come from one
-``transform`` over its byte positions, joined as hex digits and turned into
-bytes by a single ``unhex``.  Decoding must walk each frame field by field,
-every start depending on the lengths before it; that walk is a small
-parser run over Arrow batches in ``mapInPandas``, one pass per partition.
+fields are zigzag varints, doubles 8 little-endian bytes, strings a varint
+byte length and UTF-8 bytes, and a ``[null, T]`` union a varint branch index
+(0 null, 1 value) then T.
+
+Where a field starts depends on the lengths before it.  A record is therefore
+read as a chain: each field yields its value and the position behind it, and
+the next field reads on from there.  A field that cannot be read yields no
+position, so everything behind it is unreadable too.
 """
 
 from __future__ import annotations
 
-import struct
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The parser runs in Python workers; ship this module by value so they need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# (name, Avro kind) of a flat record; kinds: int, long, string, double (read
-# only), nullable_int, nullable_string ([null, T] unions).
+# (name, Avro kind) of a flat record; kinds: int, long, string, double, and
+# each of them with nullable_ before it ([null, T] unions).
 Field = tuple[str, str]
 
 _DDL = {"int": "int", "long": "bigint", "string": "string", "double": "double"}
@@ -52,6 +44,27 @@ def _varint_hex(column: str) -> Column:
     return F.expr(f"array_join(transform(sequence(0, {size} - 1), i -> lpad(hex({byte}), 2, '0')), '')")
 
 
+def _double_hex(column: str) -> Column:
+    """Hex digits of the 8 little-endian bytes of a double.
+
+    Its text in base 16 has the fraction's bits as they are stored, and the
+    exponent; a number below the smallest usual one starts with 0.
+    """
+    text = F.format_string("%a", F.col(column))
+    fraction = F.rpad(F.regexp_extract(text, r"\.([0-9a-f]+)p", 1), 13, "0")
+    exponent = F.regexp_extract(text, r"p(-?[0-9]+)$", 1)
+    parts = (F.when(F.isnan(column), F.concat(F.lit("7FF8"), F.repeat(F.lit("0"), 12)))
+             .when(text.endswith("Infinity"), F.concat(F.when(F.col(column) > 0, "7FF").otherwise("FFF"), F.repeat(F.lit("0"), 13)))
+             .otherwise(F.concat(F.lpad(F.hex(F.when(text.startswith("-"), 2048).otherwise(0)
+                                              + F.when(text.contains("0x0."), 0).otherwise(exponent.cast("int") + 1023)), 3, "0"),
+                                 F.when(text.contains("0x0.0p"), F.repeat(F.lit("0"), 13)).otherwise(fraction))))
+    return _reversed_bytes(parts)
+
+
+def _reversed_bytes(digits: Column) -> Column:
+    return F.regexp_replace(digits, "^(..)(..)(..)(..)(..)(..)(..)(..)$", "$8$7$6$5$4$3$2$1")
+
+
 def required_present(fields: Sequence[Field]) -> Column:
     """True when every non-union field is non-null."""
     cond = F.lit(True)
@@ -69,9 +82,12 @@ def with_frame(df: DataFrame, fields: Sequence[Field], schema_id: int, out: str)
     for i, (name, kind) in enumerate(fields):
         base = kind.removeprefix("nullable_")
         z = f"_{out}_z{i}"
-        source = F.octet_length(F.col(name)) if base == "string" else F.col(name)
-        work = work.withColumn(z, _zigzag(source))
-        piece = _varint_hex(z)
+        if base == "double":
+            piece = _double_hex(name)
+        else:
+            source = F.octet_length(F.col(name)) if base == "string" else F.col(name)
+            work = work.withColumn(z, _zigzag(source))
+            piece = _varint_hex(z)
         if base == "string":
             piece = F.concat(piece, F.hex(F.encode(F.col(name), "UTF-8")))
         if kind.startswith("nullable_"):
@@ -85,115 +101,119 @@ def with_frame(df: DataFrame, fields: Sequence[Field], schema_id: int, out: str)
 # Decoding
 
 
-class BadBody(Exception):
-    pass
-
-
-def _read_long(frame: bytes, pos: int) -> tuple[int, int]:
-    value, shift = 0, 0
-    for _ in range(10):
-        if pos >= len(frame):
-            raise BadBody
-        b = frame[pos]
-        pos += 1
-        value |= (b & 0x7F) << shift
-        if b < 0x80:
-            return (value >> 1) ^ -(value & 1), pos
-        shift += 7
-    raise BadBody
-
-
-def decode_frame(frame, fields: Sequence[Field], known_ids: Sequence[int]) -> tuple[str, list | None]:
-    """(status, values) of one frame; values only when the status is 'ok'."""
-    if frame is None or len(frame) < 5 or frame[0] != 0:
-        return "bad_frame", None
-    frame = bytes(frame)
-    if int.from_bytes(frame[1:5], "big") not in known_ids:
-        return "unknown_schema", None
-    pos, values = 5, []
-    try:
-        for _, kind in fields:
-            if kind.startswith("nullable_"):
-                branch, pos = _read_long(frame, pos)
-                if branch == 0:
-                    values.append(None)
-                    continue
-                if branch != 1:
-                    raise BadBody
-                kind = kind.removeprefix("nullable_")
-            if kind == "string":
-                size, pos = _read_long(frame, pos)
-                if size < 0 or pos + size > len(frame):
-                    raise BadBody
-                values.append(frame[pos:pos + size].decode("utf-8"))
-                pos += size
-            elif kind == "double":
-                if pos + 8 > len(frame):
-                    raise BadBody
-                values.append(struct.unpack_from("<d", frame, pos)[0])
-                pos += 8
-            else:
-                number, pos = _read_long(frame, pos)
-                if kind == "int" and not INT_RANGE[0] <= number <= INT_RANGE[1]:
-                    raise BadBody
-                values.append(number)
-        if pos != len(frame):
-            raise BadBody
-    except (BadBody, UnicodeDecodeError):
-        return "bad_body", None
-    return "ok", values
-
-
-def decoded_schema(keep: Sequence[tuple[str, str]], frames: Sequence[tuple[str, Sequence[Field], str]]) -> str:
-    cols = [f"{name} {ddl}" for name, ddl in keep] + ["status string"]
-    for _, fields, prefix in frames:
-        cols += [f"{prefix}{name} {_DDL[kind.removeprefix('nullable_')]}" for name, kind in fields]
-    return ", ".join(cols)
-
-
-def decode_frames(df: DataFrame, keep: Sequence[tuple[str, str]],
-                  frames: Sequence[tuple[str, Sequence[Field], str]], known_ids: dict[str, Sequence[int]]) -> DataFrame:
-    """Decode frame columns of ``df`` in one pass.
-
-    ``frames`` lists (column, fields, output prefix); ``keep`` (name, DDL
-    type) columns are copied.  ``status`` is the first non-'ok' status of
-    the frames in order, and every decoded field is null unless it is 'ok'.
+# A varint of at most 64 bits: bytes with the top bit set, then one without.
+_VARINT = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _read(value: Column, end: Column) -> Column:
+    return F.struct(value.alias("value"), end.cast("int").alias("end"))
+
+
+def _number(digits: Column) -> Column:
+    """The unsigned integer that hex digits write."""
+    return F.conv(digits, 16, 10).cast("long")
+
+
+def _read_long(frame: Column, at: Column) -> Column:
+    def value(digits: Column) -> Column:
+        places = F.sequence(F.length(digits) - 1, F.lit(1), F.lit(-2))
+        bits = F.aggregate(places, F.lit(0).cast("long"), lambda bits, place: F.shiftleft(bits, 7).bitwiseOR(
+            _number(F.substring(digits, place, F.lit(2))).bitwiseAND(F.lit(127))))
+        whole = _let(bits, lambda n: F.shiftrightunsigned(n, 1).bitwiseXOR(-n.bitwiseAND(F.lit(1).cast("long"))))
+        return F.when(digits != "", _read(whole, at + F.length(digits) / 2))
+
+    return _let(F.regexp_extract(F.hex(F.substring(frame, at + 1, F.lit(10))), _VARINT, 0), value)
+
+
+def _read_int(frame: Column, at: Column) -> Column:
+    return _let(_read_long(frame, at), lambda got: F.when(got["value"].between(*INT_RANGE),
+                                                          _read(got["value"].cast("int"), got["end"])))
+
+
+def _read_string(frame: Column, at: Column) -> Column:
+    def text(size: Column) -> Column:
+        fits = (size["value"] >= 0) & (size["value"] <= F.length(frame) - size["end"])
+        read = _let(F.substring(frame, size["end"] + 1, size["value"].cast("int")).cast("string"),
+                    lambda s: F.when(F.is_valid_utf8(s), _read(s, size["end"] + size["value"])))
+        return F.when(fits, read)
+
+    return _let(_read_long(frame, at), text)
+
+
+def _read_double(frame: Column, at: Column) -> Column:
+    def value(digits: Column) -> Column:
+        sign = F.when(digits.substr(1, 1) >= "8", -1.0).otherwise(1.0)
+        exponent = _number(digits.substr(1, 3)).bitwiseAND(F.lit(2047))
+        fraction = _number(digits.substr(4, 13)).cast("double")
+        size = (F.when((exponent == 2047) & (fraction == 0), float("inf")).when(exponent == 2047, float("nan"))
+                .when(exponent == 0, fraction * F.pow(F.lit(2.0), F.lit(-1074)))
+                .otherwise((fraction * F.pow(F.lit(2.0), F.lit(-52)) + 1) * F.pow(F.lit(2.0), exponent - 1023)))
+        return F.when(F.length(digits) == 16, _read(sign * size, at + 8))
+
+    return _let(_reversed_bytes(F.hex(F.substring(frame, at + 1, F.lit(8)))), value)
+
+
+_READERS = {"int": _read_int, "long": _read_long, "string": _read_string, "double": _read_double}
+
+
+def _read_field(frame: Column, at: Column, kind: str) -> Column:
+    base = kind.removeprefix("nullable_")
+    if base == kind:
+        return _READERS[kind](frame, at)
+    return _let(_read_long(frame, at), lambda branch: F.when(
+        branch["value"] == 0, _read(F.lit(None).cast(_DDL[base]), branch["end"])).when(
+        branch["value"] == 1, _READERS[base](frame, branch["end"])))
+
+
+def decoded(frame: str, records: Mapping[int, Sequence[Field]]) -> Column:
+    """The record of a frame column, by the schema id that the frame names.
+
+    A struct of outcome and the fields of all ``records``.  outcome is 'ok',
+    'bad_frame' (no frame, or no byte 0 first), 'unknown_schema' (an id that
+    is not in ``records``) or 'bad_body' (the rest is not exactly one record);
+    fields are null unless it is 'ok' and the record has them.
+    """
+    source = F.col(frame)
+    kinds = {name: _DDL[kind.removeprefix("nullable_")] for fields in records.values() for name, kind in fields}
+
+    def walk(fields: Sequence[Field], at: Column, values: dict[str, Column]) -> Column:
+        if not fields:
+            found = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]
+            return F.when(at == F.length(source), F.struct(*found))
+        (name, kind), *rest = fields
+        return _let(_read_field(source, at, kind), lambda got: walk(rest, got["end"], values | {name: got["value"]}))
+
+    schema_id = _number(F.hex(F.substring(source, 2, 4)))
+    body = F.lit(None)
+    for known, fields in records.items():
+        body = F.when(schema_id == known, walk(fields, F.lit(5), {})).otherwise(body)
+    framed = F.coalesce((F.length(source) >= 5) & (F.hex(F.substring(source, 1, 1)) == "00"), F.lit(False))
+    return _let(F.when(framed, body), lambda record: F.struct(
+        F.when(~framed, "bad_frame").when(~schema_id.isin(*records), "unknown_schema")
+        .when(record.isNull(), "bad_body").otherwise("ok").alias("outcome"), *[record[name].alias(name) for name in kinds]))
+
+
+def decode_frames(df: DataFrame, keep: Sequence[str], frames: Mapping[str, Mapping[int, Sequence[Field]]]) -> DataFrame:
+    """Columns ``keep`` of ``df``, outcome, and the fields of its frame columns.
+
+    ``frames`` gives the known records of each frame column.  outcome is the
+    first one that is not 'ok', in the order of ``frames``, and every field is
+    null unless all are.
     """
-    keep_names = [name for name, _ in keep]
-    frame_cols = [col for col, _, _ in frames]
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {name: pdf[name].reset_index(drop=True) for name in keep_names}
-            statuses = []
-            columns: dict[str, list] = {}
-            for _, fields, prefix in frames:
-                for name, _ in fields:
-                    columns[prefix + name] = []
-            for row in zip(*[pdf[c] for c in frame_cols]):
-                status, parsed = "ok", []
-                for (col, fields, prefix), frame in zip(frames, row):
-                    frame_status, values = decode_frame(frame, fields, known_ids[col])
-                    if status == "ok" and frame_status != "ok":
-                        status = frame_status
-                    parsed.append(values)
-                statuses.append(status)
-                for (col, fields, prefix), values in zip(frames, parsed):
-                    for i, (name, _) in enumerate(fields):
-                        columns[prefix + name].append(values[i] if status == "ok" else None)
-            out["status"] = statuses
-            for (col, fields, prefix) in frames:
-                for name, kind in fields:
-                    base = kind.removeprefix("nullable_")
-                    data = columns[prefix + name]
-                    if base == "int":
-                        out[prefix + name] = pd.array(data, dtype="Int32")
-                    elif base == "long":
-                        out[prefix + name] = pd.array(data, dtype="Int64")
-                    elif base == "double":
-                        out[prefix + name] = pd.array(data, dtype="Float64")
-                    else:
-                        out[prefix + name] = pd.Series(data, dtype="object")
-            yield pd.DataFrame(out)
-
-    return df.select(*keep_names, *frame_cols).mapInPandas(parse, decoded_schema(keep, frames))
+    # Inside a generator a frame is decoded once: filters and columns that use the result stay above it.
+    read = F.struct(*[decoded(column, records).alias(column) for column, records in frames.items()])
+    rows = df.select(*[F.col(name) for name in keep], F.explode(F.array(read)).alias("_read"))
+    outcome = F.lit("ok")
+    for column in reversed(frames):
+        one = F.col(f"_read.{column}.outcome")
+        outcome = F.when(one != "ok", one).otherwise(outcome)
+    names = [(column, name) for column, records in frames.items()
+             for name in dict.fromkeys(name for fields in records.values() for name, _ in fields)]
+    rows = rows.withColumn("outcome", outcome)
+    return rows.select(*keep, "outcome", *[F.when(F.col("outcome") == "ok", F.col(f"_read.{column}.{name}")).alias(name)
+                                           for column, name in names])

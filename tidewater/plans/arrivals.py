@@ -173,52 +173,57 @@ TURNSTILE_SCHEMA_ID = 3
 WEATHER_SCHEMA_ID = 4
 
 
-def encode_arrivals(arrivals: DataFrame, value_id: int = VALUE_SCHEMA_ID, key_id: int = KEY_SCHEMA_ID,
+def encode_messages(rows: DataFrame, record: list[avro.Field], value_id: int, key_id: int = KEY_SCHEMA_ID,
                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """Framed Avro arrival messages on each row's topic, keyed by key time.
-    Rows with a null in a non-union field are refused (see
-    ``refused_arrivals``)."""
-    ok = avro.required_present(ARRIVAL_VALUE_RECORD) & avro.required_present(ARRIVAL_KEY_RECORD)
-    framed = avro.with_frame(arrivals.filter(ok), ARRIVAL_KEY_RECORD, key_id, "key")
-    framed = avro.with_frame(framed, ARRIVAL_VALUE_RECORD, value_id, "value")
+    """Framed Avro messages on each row's topic, keyed by key time.  Rows with
+    a null in a non-union field are refused."""
+    ok = avro.required_present(record) & avro.required_present(ARRIVAL_KEY_RECORD)
+    framed = avro.with_frame(rows.filter(ok), ARRIVAL_KEY_RECORD, key_id, "key")
+    framed = avro.with_frame(framed, record, value_id, "value")
     return framed.select("topic", "key", "value", *keep)
 
 
+def encode_arrivals(arrivals: DataFrame, value_id: int = VALUE_SCHEMA_ID, key_id: int = KEY_SCHEMA_ID,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Framed Avro arrival messages; see ``refused_arrivals`` for the rows left out."""
+    return encode_messages(arrivals, ARRIVAL_VALUE_RECORD, value_id, key_id, keep)
+
+
 def refused_arrivals(arrivals: DataFrame) -> DataFrame:
     ok = avro.required_present(ARRIVAL_VALUE_RECORD) & avro.required_present(ARRIVAL_KEY_RECORD)
     return arrivals.filter(~ok)
 
 
-def decode_messages(messages: DataFrame, record: list[avro.Field], value_ids: tuple[int, ...],
-                    key_ids: tuple[int, ...] = (KEY_SCHEMA_ID,)) -> DataFrame:
-    """Typed rows from framed Avro messages keyed by time.  Each message gets
-    a frame_status: 'ok' with the fields of ``record``, or 'bad_frame',
-    'unknown_schema' or 'bad_body' (value frame checked first, then key) with
-    null fields, so bad messages are set aside with their envelope."""
-    keep = [("topic", "string"), ("partition", "int"), ("offset", "bigint")]
-    frames = [("value", record, "value_"), ("key", ARRIVAL_KEY_RECORD, "")]
-    decoded = avro.decode_frames(messages, keep, frames, {"value": value_ids, "key": key_ids})
-    return decoded.select("topic", "partition", "offset", F.col("status").alias("frame_status"), "key_ts",
-                          *[F.col(f"value_{name}").alias(name) for name, _ in record])
+def decode_messages(messages: DataFrame, records: dict[int, list[avro.Field]], key_ids: tuple[int, ...] = (KEY_SCHEMA_ID,),
+                    keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Typed rows from framed Avro messages keyed by time, whose values are
+    the ``records`` by schema id.  Each message gets an outcome: 'ok' with
+    key_ts and the record's fields, or 'bad_frame', 'unknown_schema' or
+    'bad_body' (value frame checked first, then key) with null fields, so bad
+    messages are set aside with their envelope."""
+    rows = avro.decode_frames(messages, keep, {"value": records, "key": {i: ARRIVAL_KEY_RECORD for i in key_ids}})
+    fields = [name for name in rows.columns if name not in (*keep, "outcome", "key_ts")]
+    return rows.select(*keep, "outcome", "key_ts", *fields)
 
 
 def decode_arrivals(messages: DataFrame, value_ids: tuple[int, ...] = (VALUE_SCHEMA_ID,),
                     key_ids: tuple[int, ...] = (KEY_SCHEMA_ID,)) -> DataFrame:
-    """Typed arrival rows from framed Avro messages, with the frame status in
+    """Typed arrival rows from framed Avro messages, with the outcome in
     ``status``; see ``decode_messages``."""
-    return decode_messages(messages, ARRIVAL_VALUE_RECORD, value_ids, key_ids).withColumnRenamed("frame_status", "status")
+    rows = decode_messages(messages, {i: ARRIVAL_VALUE_RECORD for i in value_ids}, key_ids)
+    return rows.withColumnRenamed("outcome", "status")
 
 
 def decoded_entries(messages: DataFrame, value_ids: tuple[int, ...] = (TURNSTILE_SCHEMA_ID,)) -> DataFrame:
     """Turnstile rows of the broker messages whose frames decode."""
-    rows = decode_messages(messages, TURNSTILE_VALUE_RECORD, value_ids)
-    return rows.filter(F.col("frame_status") == "ok").drop("frame_status")
+    rows = decode_messages(messages, {i: TURNSTILE_VALUE_RECORD for i in value_ids})
+    return rows.filter(F.col("outcome") == "ok").drop("outcome")
 
 
 def decoded_readings(messages: DataFrame, value_ids: tuple[int, ...] = (WEATHER_SCHEMA_ID,)) -> DataFrame:
     """Weather readings of the broker messages whose frames decode."""
-    rows = decode_messages(messages, WEATHER_VALUE_RECORD, value_ids)
-    return rows.filter(F.col("frame_status") == "ok").drop("frame_status")
+    rows = decode_messages(messages, {i: WEATHER_VALUE_RECORD for i in value_ids})
+    return rows.filter(F.col("outcome") == "ok").drop("outcome")
 
 
 def decoded_arrivals(messages: DataFrame) -> DataFrame:
