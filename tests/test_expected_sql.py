@@ -6,8 +6,9 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import (arrivals, arrivals_sql, board, board_sql, calls, calls_sql, orders, orders_sql,
-                             ridership, ridership_sql, stations, stations_sql)
+from tidewater.plans import (arrivals, arrivals_sql, board, board_sql, call_patterns, calls, calls_sql, feeds, feeds_sql,
+                             orders, orders_sql, returns, returns_sql, ridership, ridership_sql, segments, service_level,
+                             stations, stations_sql)
 
 CASES = {
     "hourly_call_counts": (calls.hourly_call_counts, calls_sql.HOURLY_CALL_COUNTS_SQL),
@@ -61,6 +62,14 @@ CASES = {
     "weekly_extract_all_countries": (orders.weekly_extract_all_countries,
                                      orders_sql.WEEKLY_EXTRACT_ALL_COUNTRIES_SQL),
     "resent_order_rows": (orders.resent_order_rows, orders_sql.RESENT_ORDER_ROWS_SQL),
+    "sales_return_rates": (returns.sales_return_rates, returns_sql.SALES_RETURN_RATES_SQL),
+    "returns_still_due": (returns.returns_still_due, returns_sql.RETURNS_STILL_DUE_SQL),
+    "repeat_call_addresses": (call_patterns.repeat_call_addresses, calls_sql.REPEAT_CALL_ADDRESSES_SQL),
+    "hourly_call_spikes": (call_patterns.hourly_call_spikes, calls_sql.HOURLY_CALL_SPIKES_SQL),
+    "segment_travel_times": (segments.segment_travel_times, arrivals_sql.SEGMENT_TRAVEL_TIMES_SQL),
+    "feed_inventory": (feeds.feed_inventory, feeds_sql.FEED_INVENTORY_SQL),
+    "entries_by_weather": (service_level.entries_by_weather, ridership_sql.ENTRIES_BY_WEATHER_SQL),
+    "passenger_wait_times": (service_level.passenger_wait_times, ridership_sql.PASSENGER_WAIT_TIMES_SQL),
 }
 
 # The grid jobs are large at every scale; one scale is enough for them.

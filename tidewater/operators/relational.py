@@ -106,3 +106,31 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
     joined = tagged.join(lasts, [*keys, "_bucket"], "left")
     fixed = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col(out_col))
     return joined.withColumn(out_col, fixed).drop("_bucket", "_first", "_carried")
+
+
+def latest_before(points: DataFrame, events: DataFrame, time_col: str, value: str, out_col: str, span: int,
+                  keys: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
+    """``points`` with ``out_col``: ``value`` of the last event of the same
+    ``keys`` at or before each point's time; null if there is none.
+
+    ``time_col`` is a number in both; with negated times the same lookup finds
+    the next event.  ``order_by`` settles events of one time.  Keys are not null.
+
+    Points and events are merged in windows of ``span`` time units, so a busy
+    key is split over time; a point without an event before it in its own
+    window takes the last one of earlier windows.
+    """
+    keys, order_by = list(keys), list(order_by)
+    asked = points.select(*keys, F.col(time_col).alias("_at"), F.struct(*points.columns).alias("_point"))
+    seen = events.select(*keys, F.col(time_col).alias("_at"), F.struct(F.col(value).alias("value"), *order_by).alias("_event"))
+    both = asked.unionByName(seen, allowMissingColumns=True).withColumn("_window", F.floor(F.col("_at") / F.lit(span)))
+    ties = [F.col(f"_event.{c}") for c in order_by]
+    so_far = Window.partitionBy(*keys, "_window").orderBy("_at", F.col("_point").isNotNull(), *ties).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = both.withColumn("_within", F.last("_event", ignorenulls=True).over(so_far)).filter(F.col("_point").isNotNull())
+
+    last = F.max_by("_event", F.when(F.col("_event").isNotNull(), F.struct("_at", *ties)))
+    earlier = Window.partitionBy(*keys).orderBy("_window").rowsBetween(Window.unboundedPreceding, -1)
+    ends = both.groupBy(*keys, "_window").agg(last.alias("_last")).withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier))
+    joined = within.join(ends, [*keys, "_window"], "left")
+    return joined.select("_point.*", F.coalesce("_within", "_carried")["value"].alias(out_col))

@@ -143,3 +143,22 @@ SELECT line, station_id, direction, make_timestamp((key_ts // 3600000) * 3600000
        make_timestamp((key_ts // 3600000 + 1) * 3600000000) AS window_end, count(*) AS arrivals,
        avg(gap) AS mean_gap_s, max(gap) AS max_gap_s
 FROM gaps GROUP BY ALL"""
+
+SEGMENT_TRAVEL_TIMES_SQL = """
+WITH valid AS (
+  SELECT * FROM train_arrivals
+  WHERE line IN ('red', 'blue', 'green')
+    AND regexp_full_match(train_id, upper(line[1]) || 'L([0-9]{3}|[1-9][0-9]{3,})')
+),
+moments AS (SELECT DISTINCT line, train_id, key_ts FROM valid),
+ordered AS (SELECT *, lag(key_ts) OVER (PARTITION BY line, train_id ORDER BY key_ts) AS started FROM moments),
+trips AS (
+  SELECT DISTINCT v.line, v.train_id, v.prev_station_id, v.station_id, v.key_ts, o.started
+  FROM valid v JOIN ordered o USING (line, train_id, key_ts)
+  WHERE v.prev_station_id IS NOT NULL AND v.prev_direction IS NOT NULL
+    AND EXISTS (SELECT 1 FROM valid b WHERE b.line = v.line AND b.train_id = v.train_id AND b.key_ts = o.started
+                AND b.station_id = v.prev_station_id)
+)
+SELECT line, prev_station_id, station_id, count(*) AS trips, avg(key_ts - started) / 1000 AS mean_s,
+       median(key_ts - started) / 1000 AS median_s, max(key_ts - started) / 1000 AS max_s
+FROM trips GROUP BY ALL"""

@@ -136,3 +136,35 @@ per_variant AS (
 )
 SELECT * FROM per_variant
 WHERE normalized_type IN (SELECT normalized_type FROM per_variant GROUP BY 1 HAVING count(*) > 1)"""
+
+REPEAT_CALL_ADDRESSES_SQL = f"""WITH {DECODED_CALLS_SQL},
+latest AS (
+  SELECT lower(trim(address, ' ')) AS address, call_date_time AS made_at,
+         row_number() OVER (PARTITION BY crime_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS place
+  FROM decoded WHERE crime_id IS NOT NULL
+),
+calls AS (SELECT address, made_at FROM latest WHERE place = 1 AND made_at IS NOT NULL AND address <> ''),
+spans AS (
+  SELECT address, made_at, count(*) OVER (PARTITION BY address ORDER BY made_at RANGE BETWEEN CURRENT ROW
+                                     AND INTERVAL '23:59:59.999999' FOLLOWING) AS within
+  FROM calls
+)
+SELECT address, count(*) AS calls, max(within) AS most_in_24h, arg_min(made_at, (-within, made_at)) AS busiest_from
+FROM spans GROUP BY address HAVING max(within) > 1"""
+
+HOURLY_CALL_SPIKES_SQL = f"""WITH {DECODED_CALLS_SQL},
+hourly AS (
+  SELECT date_trunc('hour', call_date_time) AS window_start, lower(trim(original_crime_type_name, ' ')) AS crime_type,
+         count(DISTINCT crime_id) AS calls
+  FROM decoded
+  WHERE crime_id IS NOT NULL AND original_crime_type_name IS NOT NULL AND call_date_time IS NOT NULL
+  GROUP BY ALL
+),
+judged AS (
+  SELECT h.window_start, h.crime_type, h.calls, coalesce(sum(p.calls), 0) / 7 AS expected
+  FROM hourly h LEFT JOIN hourly p ON p.crime_type = h.crime_type
+    AND p.window_start IN (SELECT h.window_start - to_days(CAST(d AS INTEGER)) FROM range(1, 8) t(d))
+  GROUP BY ALL
+)
+SELECT window_start, crime_type, calls, expected, calls > expected + 3 * sqrt(greatest(expected, 1)) AS spike
+FROM judged WHERE window_start >= (SELECT min(window_start) FROM hourly) + INTERVAL 7 DAY"""

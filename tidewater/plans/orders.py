@@ -10,6 +10,7 @@ extracts use the same day.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,30 @@ def run_extract(spark: SparkSession, sources: dict[str, DataFrame], as_of: dt.da
     return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
 
 
+def export_differences(staged: DataFrame, target: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Rows that an SQL target lacks or holds too often after the export of ``staged``.
+
+    Both have extract, order_id and dt.  Exports append and nothing is rolled
+    back, so a row may be there any number of times: copies are counted on
+    both sides, in one pass over the two together.  Target rows dated before
+    the run's seven days belong to earlier runs and are ignored.
+    """
+    keys = ["extract", "order_id", "dt"]
+    first_day, _ = day_range(as_of)
+    recent = target.filter(F.col("dt") >= F.lit(first_day))
+    both = staged.select(*keys, F.lit(1).alias("in_stage"), F.lit(0).alias("in_target")).union(
+        recent.select(*keys, F.lit(0), F.lit(1)))
+    counted = both.groupBy(*keys).agg(F.sum("in_stage").alias("staged"), F.sum("in_target").alias("loaded"))
+    return counted.filter(F.col("staged") != F.col("loaded"))
+
+
+def labelled_extracts(sources: dict[str, DataFrame], as_of: dt.date | str | None, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The run's extracts as one table, labelled by extract."""
+    parts = [weekly_extract(orders, as_of, country).select(F.lit(extract).alias("extract"), "order_id", "dt")
+             for extract, orders in sources.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def resent_rows(orders: DataFrame, first_run: dt.date, last_run: dt.date, country: str) -> DataFrame:
     """Rows exported and re-sent per daily run of an append export.
 

@@ -74,3 +74,32 @@ SELECT CAST(d.hour AS INTEGER) AS hour,
 FROM day d CROSS JOIN total t
 LEFT JOIN per_hour p ON p.hour = d.hour
 LEFT JOIN ridership_hours r ON r.hour = d.hour"""
+
+ENTRIES_BY_WEATHER_SQL = """
+WITH hours AS (SELECT (1756684800 + 3600 * h) * 1000 AS start_ms, h FROM range(720) t(h)),
+readings AS (
+  SELECT key_ts, arg_max(status, ("partition", "offset")) AS status FROM weather_readings GROUP BY key_ts
+),
+weather AS (
+  SELECT h.start_ms, h.h % 24 AS hour_of_day, coalesce(r.status, 'sunny') AS weather
+  FROM hours h ASOF LEFT JOIN readings r ON h.start_ms >= r.key_ts
+),
+counted AS (SELECT key_ts // 3600000 * 3600000 AS start_ms, count(*) AS n FROM turnstile_entries GROUP BY ALL)
+SELECT weather, hour_of_day, count(*) AS hours, CAST(coalesce(sum(n), 0) AS BIGINT) AS entries,
+       coalesce(sum(n), 0) / count(*) AS entries_per_hour
+FROM weather LEFT JOIN counted USING (start_ms) GROUP BY weather, hour_of_day"""
+
+
+PASSENGER_WAIT_TIMES_SQL = """
+WITH trains AS (
+  SELECT DISTINCT line, station_id, key_ts AS arrives FROM train_arrivals WHERE train_status = 1
+),
+waits AS (
+  SELECT e.line, e.station_id, e.key_ts // 3600000 % 24 AS hour_of_day, t.arrives - e.key_ts AS wait
+  FROM turnstile_entries e ASOF LEFT JOIN trains t
+    ON e.line = t.line AND e.station_id = t.station_id AND e.key_ts <= t.arrives
+  WHERE e.line IN ('red', 'blue', 'green')
+)
+SELECT line, station_id, hour_of_day, count(*) AS entries, count(*) - count(wait) AS stranded, avg(wait) / 1000 AS mean_wait_s,
+       quantile_disc(wait, 0.9) / 1000 AS p90_wait_s
+FROM waits GROUP BY ALL"""
