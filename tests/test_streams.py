@@ -258,3 +258,43 @@ def test_turnstile_and_weather_frames_decode(spark):
     messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary")
     assert [tuple(r) for r in arrivals.decoded_entries(messages).collect()] == [("t", 0, 0, 5, 7, "Oz", "red")]
     assert [tuple(r) for r in arrivals.decoded_readings(messages).collect()] == [("t", 0, 1, 5, 71.5, "sunny")]
+
+
+def test_expired_versions_are_gone_and_kept_ones_unchanged(spark):
+    state = jobs.turnstile_state(f"{fresh_dir()}/state")
+    write, seen = state.writer(), {}
+    assert state.expire(spark, 1) == []
+    for day in range(6):
+        write(spark.createDataFrame([(1, day + 1), (10 + day, 1)], "station_id int, count bigint"), day)
+        version = state.compact(spark)
+        seen[version] = sorted(map(tuple, state.read_version(spark, version).collect()))
+    assert [len(rows) for rows in seen.values()] == [2, 3, 4, 5, 6, 7] and state.compact(spark) is None
+    write(spark.createDataFrame([(1, 50)], "station_id int, count bigint"), 6)
+    opened, current = state.read_version(spark, 4), sorted(map(tuple, state.read(spark).collect()))
+    # Another writer's folder: it is not this object's to delete.
+    jobs.turnstile_state(state.path).writer()(spark.createDataFrame([(1, 2)], "station_id int, count bigint"), 0)
+    gone = state.expire(spark, 3)
+    assert len(gone) == 3 + 4 and state.expire(spark, 3) == []
+    assert sorted(map(tuple, opened.collect())) == seen[4] and sorted(map(tuple, state.read(spark).collect())) == current
+    assert list(state.versions(spark)) == [4, 5, 6]
+    for version, rows in seen.items():
+        if version >= 4:
+            assert sorted(map(tuple, state.read_version(spark, version).collect())) == rows
+        else:
+            with pytest.raises(LookupError):
+                state.read_version(spark, version)
+    left = {name.split("-")[0] for name in os.listdir(state.path)}
+    assert left == {"batch", "snapshot"} and len(os.listdir(state.path)) == 3 + 2 + 2
+    assert state.compact(spark) == 7 and sorted(map(tuple, state.read_version(spark, 7).collect())) == current
+
+
+def test_reading_a_version_that_expires_meanwhile_fails(spark):
+    state = jobs.turnstile_state(f"{fresh_dir()}/state")
+    write = state.writer()
+    for day in range(2):
+        write(spark.createDataFrame([(k, day + 1) for k in range(50)], "station_id int, count bigint"), day)
+        state.compact(spark)
+    opened = state.read_version(spark, 1)
+    state.expire(spark, 1)
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|FileNotFound|does not exist"):
+        opened.collect()

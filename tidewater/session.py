@@ -84,6 +84,15 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     mark.getFileSystem(sc._jsc.hadoopConfiguration()).create(mark).close()
 
 
+def remove_finished(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote, its finished mark first, so that nobody takes what is left for the whole."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    fs.delete(sc._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False)
+    fs.delete(path, True)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Run the block with one session setting changed."""

@@ -5,6 +5,10 @@ of its own; readers take the latest row per key over all finished folders, so
 they see whole batches only.  ``compact`` folds what is finished into a
 snapshot, which readers then take in place of the folders it covers.  Nothing
 is updated in place, so the table works on any shared file system.
+
+Every snapshot is also a version of the table, whole in itself, that can be read
+until it expires.  ``expire`` keeps the newest versions and deletes older ones
+with the batch folders that only they and earlier readers needed.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.relational import latest_by_key
-from tidewater.session import child_folders, mark_finished
+from tidewater.session import child_folders, mark_finished, remove_finished
 
 _SNAPSHOT = re.compile(r"snapshot-(\d+)-\w+")
 
@@ -35,6 +39,7 @@ class StateTable:
         self.keys = list(keys)
         self.order_by = list(order_by)
         self.schema = schema
+        self._written: set[str] = set()
 
     def writer(self, also: Callable[[DataFrame, int], None] | None = None):
         """A ``foreachBatch`` function: optional extra sink, then the batch's folder.
@@ -48,7 +53,9 @@ class StateTable:
             if also is not None:
                 also(batch, batch_id)
             tagged = batch.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-            tagged.write.mode("overwrite").parquet(f"{self.path}/batch-{run}-{batch_id}")
+            folder = f"batch-{run}-{batch_id}"
+            tagged.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            self._written.add(folder)
 
         return write
 
@@ -61,7 +68,7 @@ class StateTable:
             return batches, set(), None, 0
         listed = spark.read.schema("folder string").parquet(f"{self.path}/{snapshot}/covered")
         covered = {row.folder for row in listed.collect()}
-        return batches - covered, covered, snapshot, number
+        return batches - covered, batches & covered, snapshot, number
 
     def _latest(self, spark: SparkSession, batches: set[str], snapshot: str | None) -> DataFrame:
         folders = sorted(batches) + ([f"{snapshot}/rows"] if snapshot else [])
@@ -76,18 +83,60 @@ class StateTable:
         batches, _, snapshot, _ = self._finished(spark)
         return self._latest(spark, batches, snapshot).drop("_batch_id")
 
-    def compact(self, spark: SparkSession) -> None:
+    def compact(self, spark: SparkSession) -> int | None:
         """Write a snapshot of the table with the names of all batch folders it covers.
 
         Run it in one process at a time; streams and readers may go on
-        meanwhile.  Covered folders stay for readers that have them open.
+        meanwhile.  Covered folders stay until ``expire``.  Returns the
+        version that the snapshot is, or None if there was nothing new.
         """
         batches, covered, snapshot, number = self._finished(spark)
         if not batches:
-            return
-        folder = f"{self.path}/snapshot-{number + 1}-{uuid.uuid4().hex}"
-        self._latest(spark, batches, snapshot).write.parquet(f"{folder}/rows")
+            return None
+        folder = f"snapshot-{number + 1}-{uuid.uuid4().hex}"
+        self._latest(spark, batches, snapshot).write.parquet(f"{self.path}/{folder}/rows")
         names = [(name,) for name in sorted(batches | covered)]
-        spark.createDataFrame(names, "folder string").write.parquet(f"{folder}/covered")
+        spark.createDataFrame(names, "folder string").coalesce(1).write.parquet(f"{self.path}/{folder}/covered")
         # The mark comes last, so nobody reads half a snapshot.
-        mark_finished(spark, folder)
+        mark_finished(spark, f"{self.path}/{folder}")
+        self._written.add(folder)
+        return number + 1
+
+    def versions(self, spark: SparkSession) -> dict[int, str]:
+        """Snapshot folder of every version that can be read, oldest first."""
+        found = [_SNAPSHOT.fullmatch(name) for name, done in child_folders(spark, self.path).items() if done]
+        return dict(sorted((int(m[1]), m[0]) for m in found if m))
+
+    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
+        """The table as it was at ``version``; an error if that has expired."""
+        folder = self.versions(spark).get(version)
+        if folder is not None:
+            rows = spark.read.schema(f"{self.schema}, _batch_id bigint").parquet(f"{self.path}/{folder}/rows")
+            # The files are listed by now.  An expiry removes the mark before any of them, so if it is
+            # still there the list is whole; files that go later make the read fail.
+            if version in self.versions(spark):
+                return rows.drop("_batch_id")
+        raise LookupError(f"version {version} of {self.path} has expired or never was")
+
+    def expire(self, spark: SparkSession, keep: int) -> list[str]:
+        """Delete what no reader of the newest ``keep`` versions needs; returns the names of the deleted folders.
+
+        That is every older version and the batch folders that the oldest kept
+        version covers: only readers who began before it was made can have
+        them open.  Choose ``keep`` so that they have finished by then.  Only
+        folders written through this object are deleted, so the process that
+        writes the table is the one to expire it.
+        """
+        if keep < 1:
+            raise ValueError("keep at least one version")
+        versions = self.versions(spark)
+        kept = list(versions)[-keep:]
+        if not kept:
+            return []
+        listed = spark.read.schema("folder string").parquet(f"{self.path}/{versions[kept[0]]}/covered")
+        old = {folder for version, folder in versions.items() if version < kept[0]} | {row.folder for row in listed.collect()}
+        gone = sorted(old & self._written)
+        for name in gone:
+            remove_finished(spark, f"{self.path}/{name}")
+        self._written -= set(gone)
+        return gone
