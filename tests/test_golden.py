@@ -279,15 +279,6 @@ def test_message_key_holds_epoch_millis(spark):
     assert df.select(message_key("t").alias("k")).first().k.timestamp == 1756684801500
 
 
-def test_feed_positions_pack_exactly_and_keep_order(spark):
-    pairs = [(0, 0), (0, 5), (1, -(1 << 63)), (1, (1 << 63) - 1), ((1 << 31) - 1, 7), (3, -1), (2, 1 << 40)]
-    df = spark.createDataFrame(pairs, "partition int, offset bigint").withColumn("p", arrivals.feed_position())
-    back = df.select(*[c.alias(n) for c, n in zip(arrivals.unpack_position(F.col("p")), ("a", "b"))], "p",
-                     "partition", "offset").collect()
-    assert all((r.a, r.b) == (r.partition, r.offset) for r in back)
-    assert [(r.partition, r.offset) for r in sorted(back, key=lambda r: r.p)] == sorted(pairs)
-
-
 def test_avro_bytes_follow_the_binary_encoding(spark):
     # Worked by hand: ints and lengths are zigzag varints, unions carry a
     # branch index (0 null, 1 value) before the value.
@@ -307,7 +298,7 @@ def test_only_one_json_object_is_a_call(spark):
 
     # Made-up messages; the second half is deliberately broken.
     texts = ['{"crime_id":"a"}', ' {"crime_id":null} ', "{}", "{'crime_id':'x'}", '{"crime_id":"y"} junk', '{"a":1}{"b":2}',
-             '{"crime_id": NaN}', '{"a":1},{"b":2}', "[]", "null", "", '{"crime_id":"z"', None]
+             '{"crime_id": NaN}', '{"a":1},{"b":2}', "[]", "null", "", '{"crime_id":"z"', '{"a":"x"},{"_end":"1"}]', None]
     rows = [("t", 0, k, None, None if text is None else text.encode()) for k, text in enumerate(texts)]
     feed = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
     assert {r.offset for r in decode_calls(feed).collect()} == {0, 1, 2}

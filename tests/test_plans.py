@@ -52,3 +52,8 @@ def test_occupancy_combines_before_the_shuffle(spark, tables, capsys):
     plan = plan_of(arrivals.train_occupancy(spark, tables), capsys)
     assert "partial_max_by" in plan
     assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+
+
+def test_redeliveries_read_and_move_each_feed_once(spark, tables, capsys):
+    plan = plan_of(arrivals.redelivered_messages(spark, tables), capsys)
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import display_label, enum_name, millis_time, valid_vehicle_id
@@ -112,51 +112,19 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
     return merged
 
 
-# (partition, offset) packed into one exact decimal, ordered like the pair:
-# partition * 2^64 + offset.  A min over it is a hash aggregate, where a min
-# over a struct needs a sort-based one.
-_SHIFT = "CAST(18446744073709551616 AS DECIMAL(38,0))"
-_HALF = "CAST(9223372036854775808 AS DECIMAL(38,0))"
-
-
-def feed_position(partition: str = "partition", offset: str = "offset") -> F.Column:
-    return F.expr(f"CAST(CAST({partition} AS DECIMAL(38,0)) * {_SHIFT} + CAST({offset} AS DECIMAL(38,0)) "
-                  "AS DECIMAL(38,0))")
-
-
-def unpack_position(packed: F.Column) -> tuple[F.Column, F.Column]:
-    """(partition, offset) of a packed position, by exact integer steps:
-    the offset is the remainder shifted into [-2^63, 2^63), the partition
-    the exact quotient of what is left."""
-    offset = F.pmod(packed + F.expr(_HALF), F.expr(_SHIFT)) - F.expr(_HALF)
-    rest = (packed - offset).cast("decimal(38,0)")
-    partition = F.call_function("div", rest, F.expr(_SHIFT))
-    return partition.cast("int"), offset.cast("long")
-
-
 def redeliveries(messages: DataFrame, feed: str, payload: list[str]) -> DataFrame:
     """Messages with an earlier copy (same topic, key time and payload,
     nulls equal), located by the earliest copy's (partition, offset).
 
-    The earliest copy per group is a combining aggregate; joining it back
-    is a many-to-one join whose hot keys adaptive execution splits.
+    Copies of one message meet in a window of their own, so the feed is read
+    and moved once and no window is larger than the copies of a message.
     """
-    copy_key = ["topic", "key_ts", *payload]
-    firsts = messages.groupBy(*copy_key).agg(
-        F.min(feed_position()).alias("_first"), F.count(F.lit(1)).alias("_copies"))
-    # Only groups with a second copy can hold a redelivery; the join meets
-    # those few groups instead of one group per message.
-    firsts = firsts.filter(F.col("_copies") > 1).select(
-        *[F.col(c).alias(f"_k_{c}") for c in copy_key], "_first")
-    cond = None
-    for c in copy_key:
-        term = messages[c].eqNullSafe(firsts[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    joined = messages.join(firsts, cond, "inner")
-    later = joined.filter(feed_position() != F.col("_first"))
-    first_partition, first_offset = unpack_position(F.col("_first"))
-    return later.select(F.lit(feed).alias("feed"), "topic", "partition", "offset",
-                        first_partition.alias("first_partition"), first_offset.alias("first_offset"))
+    copies = Window.partitionBy("topic", "key_ts", *payload).orderBy("partition", "offset")
+    placed = messages.select("topic", "partition", "offset", F.row_number().over(copies).alias("_copy"),
+                             F.first("partition").over(copies).alias("first_partition"),
+                             F.first("offset").over(copies).alias("first_offset"))
+    return placed.filter(F.col("_copy") > 1).select(F.lit(feed).alias("feed"), "topic", "partition", "offset",
+                                                    "first_partition", "first_offset")
 
 
 # Arrival value and key records, fields in record order.

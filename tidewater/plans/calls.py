@@ -40,10 +40,12 @@ def _parsed(messages: DataFrame, fields: Sequence[str] = CALL_FIELDS) -> DataFra
     text = F.col("value").cast("string")
     # Spark's parser stops after the first value of a text.  Read as an array
     # with a marker behind it, a text passes only if it is exactly one object.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), _parse_schema(fields),
+    # The marker is the text's digest, so no text can hold its own.
+    marker = F.md5("value")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]')), _parse_schema(fields),
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     ok = (F.is_valid_utf8(text) & (F.size("_all") == 2) & F.col("_j").isNotNull()
-          & (F.get("_all", F.lit(1))["_end"] == "1"))
+          & (F.get("_all", F.lit(1))["_end"] == marker))
     # The parse runs inside a generator (one output row per message): the
     # optimizer does not push filters on a generator's output below it, so
     # each value is parsed once instead of once per predicate and column.
