@@ -3,6 +3,7 @@ made up for the tests."""
 
 import json
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tidewater.plans.orders import weekly_extract
 from tidewater.schemas import DISPOSITION_CODE_SCHEMA, STOP_SCHEMA
 from tidewater.sinks.tables import replace_table, staging_database
-from tidewater.sources.tables import MarkStore, ingest_increment, read_csv, read_json_array, rows_after
+from tidewater.sources.tables import (MarkStore, ingest_increment, read_csv, read_json_array, read_jdbc_increment,
+                                      rows_after)
 from tidewater.sources.topics import FileTransport, write_routed
 
 
@@ -133,3 +135,48 @@ def test_partitioned_staging_holds_the_latest_week_even_when_it_is_empty(spark):
         replace_table(week, name, partition_by=["part"])
         staged = spark.table(name).select("order_id", "country").collect()
         assert sorted(map(tuple, staged)) == sorted(map(tuple, week.select("order_id", "country").collect()))
+
+
+class JdbcReads:
+    """Stands in for a session: answers the two kinds of JDBC read from a list of rows and notes their options."""
+
+    def __init__(self, spark, rows):
+        self.spark, self.rows, self.reads = spark, rows, []
+
+    @property
+    def read(self):
+        self.reads.append({})
+        return self
+
+    def format(self, name):
+        assert name == "jdbc"
+        return self
+
+    def option(self, key, value):
+        return self.options(**{key: value})
+
+    def options(self, **more):
+        self.reads[-1].update(more)
+        return self
+
+    def load(self):
+        asked = self.reads[-1]
+        if "query" in asked:
+            mark = re.fullmatch(r"SELECT MIN\(stop_id\) AS low, MAX\(stop_id\) AS high FROM stops(?: WHERE stop_id > (\d+))?", asked["query"])[1]
+            new = [key for key, _ in self.rows if mark is None or key > int(mark)]
+            return self.spark.createDataFrame([(min(new, default=None), max(new, default=None))], "low int, high int")
+        low, high = re.fullmatch(r"\(SELECT \* FROM stops WHERE stop_id BETWEEN (\d+) AND (\d+)\) increment", asked["dbtable"]).groups()
+        return self.spark.createDataFrame([r for r in self.rows if int(low) <= r[0] <= int(high)], "stop_id int, name string")
+
+
+def test_jdbc_increments_follow_each_other(spark):
+    table, got = [], []
+    database, marks = JdbcReads(spark, table), MarkStore(spark, os.path.join(scratch(), "marks"))
+    for new in ([], [(30001, "a"), (30009, "b")], [(30010, "c")], []):
+        table += new
+        rows = read_jdbc_increment(database, "jdbc:any", "stops", "stop_id", marks.load("stops"), properties={"user": "reader"})
+        assert rows.columns == ["stop_id", "name"]
+        ingest_increment(rows, "stop_id", marks.load("stops"), lambda df: got.append(sorted(map(tuple, df.collect()))), marks, "stops")
+    assert got == [[], [(30001, "a"), (30009, "b")], [(30010, "c")], []]
+    ranges = [(r["lowerBound"], r["upperBound"]) for r in database.reads if "partitionColumn" in r]
+    assert ranges == [("30001", "30009")] and all(r["user"] == "reader" for r in database.reads)

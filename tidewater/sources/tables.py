@@ -65,18 +65,27 @@ def next_mark(rows: DataFrame, column: str, after):
     return after if top is None else top
 
 
-def read_jdbc_increment(spark: SparkSession, url: str, table: str, column: str, after,
-                        upper, partitions: int = 8, properties: dict[str, str] | None = None) -> DataFrame:
-    """Rows of a SQL table with ``after < column <= upper``, read in
-    ``partitions`` parallel ranges of ``column``.  Fixing ``upper`` before
-    the read makes a retry read the same rows."""
-    lower = after if after is not None else 0
-    bounded = (f"(SELECT * FROM {table} WHERE {column} <= {upper}"
-               + (f" AND {column} > {after}" if after is not None else "") + ") increment")
-    return (spark.read.format("jdbc").option("url", url).option("dbtable", bounded)
-            .option("partitionColumn", column).option("lowerBound", str(lower))
-            .option("upperBound", str(upper)).option("numPartitions", str(partitions))
-            .options(**(properties or {})).load())
+def read_jdbc_increment(spark: SparkSession, url: str, table: str, column: str, after: int | None,
+                        partitions: int = 8, properties: dict[str, str] | None = None) -> DataFrame:
+    """Rows of a SQL table whose integer ``column`` exceeds the mark ``after``
+    (all when None), read in ``partitions`` parallel ranges.
+
+    The database first names the least and greatest new value.  The read is
+    bound by them, so rows that arrive meanwhile wait for the next increment
+    and a retried task reads the same rows again.  ``ingest_increment`` then
+    writes the rows and saves the mark.
+    """
+    source = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    newer = "" if after is None else f" WHERE {column} > {after}"
+    low, high = source.option("query", f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}{newer}").load().first()
+    if high is None:  # Nothing new: an empty range keeps the table's columns.
+        low, high = 1, 0
+    rows = f"(SELECT * FROM {table} WHERE {column} BETWEEN {low} AND {high}) increment"
+    source = spark.read.format("jdbc").option("url", url).options(**(properties or {})).option("dbtable", rows)
+    if high > low:
+        source = (source.option("partitionColumn", column).option("lowerBound", str(low))
+                  .option("upperBound", str(high)).option("numPartitions", str(partitions)))
+    return source.load()
 
 
 def ingest_increment(rows: DataFrame, column: str, after, write, marks: MarkStore, source: str):
