@@ -6,8 +6,8 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import (arrivals, arrivals_sql, board, board_sql, call_patterns, calls, calls_sql, feeds, feeds_sql,
-                             orders, orders_sql, returns, returns_sql, ridership, ridership_sql, segments, service_level,
+from tidewater.plans import (arrivals, arrivals_sql, board, board_sql, call_audit, call_patterns, calls, calls_sql, feeds,
+                             feeds_sql, orders, orders_sql, returns, returns_sql, ridership, ridership_sql, segments, service_level,
                              stations, stations_sql)
 
 CASES = {
@@ -65,6 +65,7 @@ CASES = {
     "sales_return_rates": (returns.sales_return_rates, returns_sql.SALES_RETURN_RATES_SQL),
     "returns_still_due": (returns.returns_still_due, returns_sql.RETURNS_STILL_DUE_SQL),
     "repeat_call_addresses": (call_patterns.repeat_call_addresses, calls_sql.REPEAT_CALL_ADDRESSES_SQL),
+    "call_schema_drift": (call_audit.call_schema_drift, calls_sql.CALL_SCHEMA_DRIFT_SQL),
     "hourly_call_spikes": (call_patterns.hourly_call_spikes, calls_sql.HOURLY_CALL_SPIKES_SQL),
     "segment_travel_times": (segments.segment_travel_times, arrivals_sql.SEGMENT_TRAVEL_TIMES_SQL),
     "feed_inventory": (feeds.feed_inventory, feeds_sql.FEED_INVENTORY_SQL),

@@ -3,13 +3,14 @@ with ties, copies and nulls.  All rows are made up for the tests."""
 
 import datetime as dt
 import random
+import tempfile
 from collections import Counter, defaultdict
 from statistics import median
 
 import pytest
 
 from tidewater.operators.relational import latest_before
-from tidewater.plans import call_patterns, feeds, orders, returns, segments
+from tidewater.plans import call_audit, call_patterns, feeds, orders, returns, segments
 
 UTC = dt.timezone.utc
 MONDAY = dt.datetime(2025, 9, 1, tzinfo=UTC)
@@ -166,3 +167,30 @@ def test_latest_event_before_each_point(spark, span, sign):
         earlier = [(u, place, v) for h, u, place, v in events if h == g and u <= t]
         expected[g, t, k, max(earlier, key=lambda e: e[:2])[2] if earlier else None] += 1
     assert rows_of(found) == expected
+
+
+def test_fields_of_call_messages_by_kind(spark):
+    texts = ['{"crime_id":"1","priority":2,"call_date_time":"2025-09-01T10:00:00.000"}', '{"crime_id":1,"crime_id":null,"Priority":"x"}',
+             "{}", '{"call_date_time":"2025-13-01T10:00:00.000","a.b":{"c":"d"}}', '{"crime_id":"cut off', "[]", None]
+    rows = [("t", 0, k, MONDAY + k * HOUR, None if text is None else text.encode()) for k, text in enumerate(texts)]
+    feed = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    found = {r.field: tuple(r)[1:7] for r in call_audit.field_drift(feed).collect()}
+    assert len(found) == 17
+    expected = {"crime_id": (True, 1, 1, 0, 2, 0), "priority": (False, 0, 0, 1, 3, 0), "Priority": (False, 1, 0, 0, 3, 0),
+                "a.b": (False, 0, 0, 1, 3, 0), "call_date_time": (True, 2, 0, 0, 2, 1), "city": (True, 0, 0, 0, 4, 0)}
+    assert {name: found[name] for name in expected} == expected
+    assert {tuple(r)[1:7] for r in call_audit.field_drift(feed.limit(0)).collect()} == {(True, 0, 0, 0, 0, 0)}
+
+
+def test_published_counts_are_corrected_once(spark):
+    calls = [("Theft", "ARR", MONDAY + dt.timedelta(minutes=k)) for k in (1, 2, 2)] + [
+        (None, "ARR", MONDAY), ("Theft", None, MONDAY), ("Theft", "??", MONDAY), ("Theft", "ARR", MONDAY + 3 * HOUR)]
+    decoded = spark.createDataFrame(calls, "original_crime_type_name string, disposition string, call_date_time timestamp")
+    codes = spark.createDataFrame([("ARR", "Arrest")], "disposition_code string, description string")
+    published = call_audit.published_counts(f"{tempfile.mkdtemp(prefix='tidewater-test-')}/counts")
+    hour = ("2025-09-01 00:00:00", "2025-09-01 01:00:00")
+    published.writer()(spark.createDataFrame([(*hour, "Theft", "ARR", 1)], published.schema), 0)
+    corrected = call_audit.correct_published_counts(decoded, codes, published)
+    assert rows_of(corrected) == Counter([(*hour, "Theft", "ARR", 1, 2), (*hour, None, "ARR", 0, 1)])
+    assert rows_of(published.read(spark)) == Counter([(*hour, "Theft", "ARR", 2), (*hour, None, "ARR", 1)])
+    assert call_audit.correct_published_counts(decoded, codes, published).isEmpty()

@@ -70,6 +70,11 @@ def decode_calls(messages: DataFrame, keep: Sequence[str] = ("topic", "partition
     return _parsed(messages, fields).filter(F.col("_ok")).select(*keep, *columns)
 
 
+def well_formed_calls(messages: DataFrame) -> DataFrame:
+    """The messages that ``decode_calls`` decodes, as they came."""
+    return _parsed(messages, []).filter(F.col("_ok")).select(*messages.columns)
+
+
 def call_rejects(messages: DataFrame) -> DataFrame:
     """The messages ``decode_calls`` skips, envelope unchanged: null value,
     invalid UTF-8, invalid JSON, or JSON that is not an object."""

@@ -2,6 +2,8 @@
 the feed tables.  Tests run these against the same Parquet files and compare
 with the Spark jobs row for row."""
 
+from tidewater.schemas import CALL_FIELDS
+
 # Decoded call rows: valid UTF-8, valid JSON, an object; call_date_time only
 # from the exact yyyy-MM-ddTHH:mm:ss.SSS layout.
 DECODED_CALLS_SQL = r"""
@@ -168,3 +170,43 @@ judged AS (
 )
 SELECT window_start, crime_type, calls, expected, calls > expected + 3 * sqrt(greatest(expected, 1)) AS spike
 FROM judged WHERE window_start >= (SELECT min(window_start) FROM hourly) + INTERVAL 7 DAY"""
+
+
+CALL_SCHEMA_DRIFT_SQL = f"""WITH {DECODED_CALLS_SQL},
+declared AS (SELECT unnest({CALL_FIELDS!r}) AS field),
+objects AS (SELECT "timestamp", txt, json_keys(txt) AS names FROM checked WHERE is_object),
+fields AS (
+  SELECT "timestamp", name AS field, json_type(txt, '$."' || name || '"') AS kind,
+         json_extract_string(txt, '$."' || name || '"') AS content
+  FROM (SELECT "timestamp", txt, unnest(list_distinct(names)) AS name FROM objects)
+),
+seen AS (
+  SELECT field, count(*) AS present, count(CASE WHEN kind = 'VARCHAR' THEN 1 END) AS texts,
+         count(CASE WHEN kind = 'NULL' THEN 1 END) AS nulls, min("timestamp") AS first_at, max("timestamp") AS last_at,
+         count(CASE WHEN field = 'call_date_time' AND kind = 'VARCHAR' AND (
+           NOT regexp_full_match(content, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}')
+           OR try_strptime(content, '%Y-%m-%dT%H:%M:%S.%g') IS NULL) THEN 1 END) AS unreadable
+  FROM fields GROUP BY field
+)
+SELECT coalesce(s.field, d.field) AS field, d.field IS NOT NULL AS declared, coalesce(texts, 0), coalesce(nulls, 0),
+       coalesce(present - texts - nulls, 0) AS others, (SELECT count(*) FROM objects) - coalesce(present, 0) AS missing,
+       coalesce(unreadable, 0), first_at, last_at
+FROM seen s FULL JOIN declared d ON s.field = d.field"""
+
+# Hourly counts with and without the rows that the stream ignored as late.
+HOURLY_COUNT_CORRECTIONS_SQL = f"""WITH {DECODED_CALLS_SQL},
+rows AS (SELECT *, "offset" // 200 AS b FROM decoded WHERE call_date_time IS NOT NULL),
+maxima AS (SELECT b, max(call_date_time) AS m FROM rows GROUP BY b),
+marks AS (
+  SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS wm
+  FROM maxima
+),
+events AS (
+  SELECT original_crime_type_name, disposition, call_date_time, date_trunc('hour', call_date_time) AS ws,
+         bool_or(wm IS NULL OR date_trunc('hour', call_date_time) + INTERVAL 1 HOUR > wm) AS in_time
+  FROM rows JOIN marks USING (b) GROUP BY ALL
+)
+SELECT strftime(ws, '%Y-%m-%d %H:%M:%S') AS "start", strftime(ws + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS "end",
+       original_crime_type_name, disposition, count(CASE WHEN in_time THEN 1 END) AS published, count(*) AS complete
+FROM events WHERE disposition IN (SELECT disposition_code FROM disposition_codes)
+GROUP BY ws, original_crime_type_name, disposition HAVING NOT bool_and(in_time)"""
