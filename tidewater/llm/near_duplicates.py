@@ -203,7 +203,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Texts without a shingle and rows without doc_id stay. Rows with equal doc_id stay or go together.
     """
     others = near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col(doc_id).cast("long") == F.col("_other"), "left_anti")
+    return docs.join(others, docs[doc_id].cast("long") == others["_other"], "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
