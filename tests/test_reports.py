@@ -9,8 +9,10 @@ from statistics import median
 
 import pytest
 
+from tidewater.operators.journeys import earliest_arrivals
 from tidewater.operators.relational import latest_before
 from tidewater.plans import call_audit, call_patterns, feeds, orders, returns, segments
+from tidewater.session import load
 
 UTC = dt.timezone.utc
 MONDAY = dt.datetime(2025, 9, 1, tzinfo=UTC)
@@ -194,3 +196,39 @@ def test_published_counts_are_corrected_once(spark):
     assert rows_of(corrected) == Counter([(*hour, "Theft", "ARR", 1, 2), (*hour, None, "ARR", 0, 1)])
     assert rows_of(published.read(spark)) == Counter([(*hour, "Theft", "ARR", 2), (*hour, None, "ARR", 1)])
     assert call_audit.correct_published_counts(decoded, codes, published).isEmpty()
+
+
+def first_arrivals(trips, depart):
+    """Earliest arrival per ordered pair of stations, taking the trips in the order of their starts."""
+    found = {}
+    for origin in {t[0] for t in trips}:
+        at = {origin: depart}
+        for a, b, start, end in sorted(trips, key=lambda t: t[2]):
+            if at.get(a, start + 1) <= start:
+                at[b] = min(at.get(b, end), end)
+        found |= {(origin, b): end for b, end in at.items() if b != origin}
+    return found
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_earliest_arrivals_over_random_trips(spark, seed):
+    rng = random.Random(seed)
+    hour = 3_600_000
+    trips = []
+    for _ in range(150):
+        start = rng.choice([rng.randrange(20 * hour), rng.randrange(20) * hour])
+        trips.append((rng.randrange(9), rng.randrange(9), start, start + rng.choice([1, hour // 4, hour, 5 * hour])))
+    frame = spark.createDataFrame(trips + trips[::4], "from_station_id int, to_station_id int, started_at bigint, ended_at bigint")
+    for depart in (0, 5 * hour, 5 * hour + 1, 30 * hour):
+        found = earliest_arrivals(frame, depart).collect()
+        assert Counter((r.origin, r.station, r.arrives_at) for r in found) == Counter(
+            (*pair, end) for pair, end in first_arrivals(trips, depart).items())
+
+
+def test_earliest_arrivals_of_the_feed(spark, sf0001):
+    trips = segments.train_trips(load(spark, sf0001, "train_arrivals")).filter("in_service")
+    rows = [tuple(r) for r in trips.select("from_station_id", "to_station_id", "started_at", "ended_at").collect()]
+    expected = first_arrivals(rows, int(segments.MORNING_PEAK.timestamp()) * 1000)
+    found = segments.earliest_arrivals(spark, sf0001).collect()
+    assert expected and {(a, b): round(at.replace(tzinfo=UTC).timestamp() * 1000) for a, b, at in found} == expected
+    assert len(found) == len(expected)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import millis_time, valid_vehicle_id
+from tidewater.operators import journeys
 from tidewater.operators.occupancy import on_known_lines
 from tidewater.operators.relational import previous_in_order
 from tidewater.session import load, use_utc
 
 TRAIN = ["line", "train_id"]
+MORNING_PEAK = dt.datetime(2025, 9, 15, 8, 0, tzinfo=dt.timezone.utc)
 
 
 def train_trips(arrivals: DataFrame) -> DataFrame:
@@ -51,3 +55,13 @@ def segment_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed travel times between the stations of each line."""
     use_utc(spark)
     return travel_times(train_trips(load(spark, tables_dir, "train_arrivals")))
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str, depart_at: dt.datetime = MORNING_PEAK) -> DataFrame:
+    """When a traveller who leaves a station at ``depart_at`` or later could
+    first reach each other station, on the trips that trains in service made."""
+    use_utc(spark)
+    trips = train_trips(load(spark, tables_dir, "train_arrivals")).filter("in_service")
+    found = journeys.earliest_arrivals(trips, round(depart_at.timestamp() * 1000))
+    return found.select(F.col("origin").alias("from_station_id"), F.col("station").alias("to_station_id"),
+                        millis_time("arrives_at").alias("arrives_at"))
