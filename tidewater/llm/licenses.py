@@ -5,15 +5,16 @@ of its words, so that wrapped notices and those inside longer text are read whol
 and word pairs, hashed, are the sparse features of a multinomial logistic regression with one class
 for each licence family and one for all other text. The
 classifier learns from the templates below, cut and mixed with corpus words, and from ordinary
-paragraphs of the corpus. A held-out part of these examples calibrates its probabilities. A
-statement that it is not sure about, or that shares too few word pairs with the family's templates,
-is reported as unknown.
+passages of the corpus. A held-out part of these examples calibrates its probabilities. A
+statement of another licence, one that it is not sure about, or one that shares too few word pairs
+with the family's templates, is reported as unknown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +24,86 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import MARKS, mix, slices, words
 from tidewater.session import load
 
-#: Usual wordings of each family's notice.
+#: Usual wordings of each family's notice: headings, headers, permission texts and SPDX lines.
 TEMPLATES = {
     "apache": ("Licensed under the Apache License, Version 2.0.",
+               "Apache License Version 2.0, January 2004",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                "compliance with the License.",
                "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-               "distributed on an \"AS IS\" BASIS."),
+               "distributed on an \"AS IS\" BASIS.",
+               "SPDX-License-Identifier: Apache-2.0"),
     "bsd": ("Released under the BSD License.",
+            "BSD 3-Clause License", "BSD 2-Clause License",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met."),
+            "that the following conditions are met.",
+            "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
     "cc": ("Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
-           "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+           "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+           "SPDX-License-Identifier: CC-BY-4.0"),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
+            "GNU General Public License Version 3, 29 June 2007",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation."),
-    "mit": ("Released under the MIT License.", "Licensed under the MIT License.",
+            "Public License as published by the Free Software Foundation.",
+            "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only"),
+    "mit": ("Released under the MIT License.", "Licensed under the MIT License.", "The MIT License (MIT)", "MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction."),
+            "associated documentation files, to deal in the Software without restriction.",
+            "SPDX-License-Identifier: MIT"),
+    "lgpl": ("Licensed under the GNU Lesser General Public License, version 3.",
+             "GNU Lesser General Public License Version 2.1, February 1999",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation.",
+             "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    "agpl": ("Licensed under the GNU Affero General Public License, version 3.",
+             "GNU Affero General Public License Version 3, 19 November 2007",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation.",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    "mpl": ("Licensed under the Mozilla Public License, version 2.0.",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+            "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+            "SPDX-License-Identifier: MPL-2.0"),
+    "epl": ("Licensed under the Eclipse Public License, version 2.0.",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+            "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+            "SPDX-License-Identifier: EPL-2.0"),
+    "isc": ("Released under the ISC License.", "ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            "SPDX-License-Identifier: ISC"),
+    "unlicense": ("Released under the Unlicense.",
+                  "This is free and unencumbered software released into the public domain.",
+                  "SPDX-License-Identifier: Unlicense"),
+    "cc0": ("Released under CC0 1.0.", "CC0 1.0 Universal",
+            "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+            "work.",
+            "SPDX-License-Identifier: CC0-1.0"),
+    "boost": ("Distributed under the Boost Software License, Version 1.0.",
+              "Boost Software License - Version 1.0 - August 17th, 2003",
+              "SPDX-License-Identifier: BSL-1.0"),
+    # Notices of other licences, for those that have no family here.
+    "unknown": ("Licensed under the Artistic License 2.0.", "Released under the zlib License.",
+                "Licensed under the European Union Public Licence, version 1.2.",
+                "This font software is licensed under the SIL Open Font License, Version 1.1.",
+                "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+                "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+                "to alter it and redistribute it freely, subject to the following restrictions.",
+                "This software is proprietary and may not be copied, modified or distributed without a written license.",
+                "Licensed under the terms of the license agreement that comes with this software.",
+                "SPDX-License-Identifier: Zlib", "SPDX-License-Identifier: Artistic-2.0", "SPDX-License-Identifier: OFL-1.1"),
 }
+#: Ordinary sentences in the words of licences, which give no rights to a text.
+MENTIONS = ("He lost his driving license after the accident.", "The city issued a new license to the restaurant last week.",
+            "She asked for permission to use the library on Sunday.", "A license from the general public works office is required.",
+            "The court ruled that the copyright had expired.", "Fishing without a license is punished with a fine.",
+            "You need a software license for every computer in the office.", "The terms of the contract were made public.",
+            "Conditions on the road are met with caution.", "The foundation published a free guide to the city.",
+            "The software was distributed to all schools.", "Students at MIT built the first version in 1998.")
 FAMILIES = ("none", *TEMPLATES)
-#: Ordinary paragraphs that the classifier learns from, at most.
-SAMPLE_PARAGRAPHS = 4000
+#: Ordinary passages that the classifier learns from, at most, and the examples made of each notice.
+SAMPLE_PASSAGES = 4000
+EXAMPLES = 40
 FEATURE_BITS = 16
 LEAST_PROBABILITY = 0.8
 LEAST_SHARED = 0.5
@@ -62,12 +121,16 @@ def _features(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             np.arange(len(hashes) + len(inner)) >= len(hashes))
 
 
-def _logits(paragraphs: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Mean weight of each paragraph's features for each class; the last row of `weights` is the intercept."""
+def _slots(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight row of every feature, the paragraph of each, and the root of every paragraph's number of features."""
     hashes, owner, _ = _features(paragraphs)
-    slot = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    count = np.maximum(1, np.bincount(owner, minlength=len(paragraphs)))
-    sums = [np.bincount(owner, weights[slot, c], len(paragraphs)) / np.sqrt(count) for c in range(weights.shape[1])]
+    return ((hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), owner,
+            np.sqrt(np.maximum(1, np.bincount(owner, minlength=len(paragraphs)))))
+
+
+def _logits(slot: np.ndarray, owner: np.ndarray, count: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Scaled sum of the weights of each paragraph's features for each class; the last row of `weights` is the intercept."""
+    sums = [np.bincount(owner, own[slot], len(count)) / count for own in np.ascontiguousarray(weights.T)]
     return np.stack(sums, 1) + weights[-1]
 
 
@@ -77,14 +140,14 @@ def _probabilities(logits: np.ndarray) -> np.ndarray:
 
 
 def _examples(ordinary: list[str], seed: int = 5) -> tuple[pa.Array, np.ndarray]:
-    """Ordinary paragraphs, and template notices whole, cut at either end and set among ordinary words."""
+    """Ordinary passages, and notices and mentions whole, cut at either end and set among ordinary words."""
     rng = np.random.default_rng(seed)
     texts, classes = list(ordinary), [0] * len(ordinary)
     pool = " ".join(ordinary).split() or ["text"]
-    for family, notices in TEMPLATES.items():
+    for family, notices in {"none": MENTIONS, **TEMPLATES}.items():
         for notice in notices:
             parts = notice.split()
-            for _ in range(60):
+            for _ in range(EXAMPLES):
                 cut = int(rng.integers(0, max(1, len(parts) // 5) + 1))
                 kept = parts[cut:] if rng.random() < 0.5 else parts[:len(parts) - cut]
                 around = [pool[k] for k in rng.integers(0, len(pool), int(rng.integers(0, 6)))]
@@ -94,25 +157,24 @@ def _examples(ordinary: list[str], seed: int = 5) -> tuple[pa.Array, np.ndarray]
     return pa.array([texts[k] for k in order], pa.string()), np.array(classes)[order]
 
 
-def train_classifier(ordinary: list[str], rounds: int = 200, decay: float = 1e-4) -> np.ndarray:
+def train_classifier(ordinary: list[str], rounds: int = 30, batches: int = 8, decay: float = 1e-4) -> np.ndarray:
     """Weights for each hashed feature and class, scaled so that probabilities are right on held-out examples."""
     texts, classes = _examples(ordinary)
     held = len(texts) // 5
-    hashes, owner, _ = _features(texts[held:])
-    slot = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    count = np.sqrt(np.maximum(1, np.bincount(owner, minlength=len(texts) - held)))
-    wanted = np.eye(len(FAMILIES))[classes[held:]]
+    wanted = np.eye(len(FAMILIES))[classes]
+    parts = []
+    for a, b in pairwise(np.linspace(held, len(texts), batches + 1).astype(int).tolist()):
+        features = _slots(texts[a:b])
+        parts.append((features, wanted[a:b], *np.unique(features[0], return_inverse=True)))
     weights = np.zeros(((1 << FEATURE_BITS) + 1, len(FAMILIES)))
     squares = np.full(weights.shape, 1e-8)
-    for _ in range(rounds):
-        wrong = (_probabilities(_logits(texts[held:], weights)) - wanted) / len(wanted)
-        slope = decay * weights
-        for c in range(len(FAMILIES)):
-            slope[:-1, c] += np.bincount(slot, (wrong[:, c] / count)[owner], 1 << FEATURE_BITS)
-        slope[-1] += wrong.sum(0)
-        squares += slope**2
-        weights -= 0.5 * slope / np.sqrt(squares)
-    logits = _logits(texts[:held], weights)
+    for (slot, owner, count), right, used, place in parts * rounds:
+        wrong = (_probabilities(_logits(slot, owner, count, weights)) - right) / len(right)
+        slope = np.stack([np.bincount(place, own[owner], len(used)) for own in (wrong / count[:, None]).T], 1)
+        for rows, change in ((used, slope + decay * weights[used]), (len(weights) - 1, wrong.sum(0))):
+            squares[rows] += change**2
+            weights[rows] -= 0.5 * change / np.sqrt(squares[rows])
+    logits = _logits(*_slots(texts[:held]), weights)
     scales = np.geomspace(0.1, 10, 41)
     loss = [-np.log(_probabilities(s * logits)[np.arange(held), classes[:held]] + 1e-12).mean() for s in scales]
     return weights * scales[int(np.argmin(loss))]
@@ -207,9 +269,9 @@ def _statements(hashes: np.ndarray, offsets: np.ndarray, begins: np.ndarray, wei
 def license_statements(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """`docs` without the text, with `licenses`: an array of (line, family, probability, shared).
 
-    line is where the passage begins that shows the notice. family is one of the template families, or unknown where it reads like a licence but
-    the classifier is less sure than LEAST_PROBABILITY or the templates share less than
-    LEAST_SHARED of their word pairs. Every paragraph of every text is read. Null and empty texts
+    line is where the passage begins that shows the notice. family is one of the template families, or
+    unknown where it reads like another licence, the classifier is less sure than LEAST_PROBABILITY or
+    the templates share less than LEAST_SHARED of their word pairs. Every paragraph of every text is read. Null and empty texts
     have an empty array. Repeated rows stay; a column named `licenses` is replaced. Nothing is shuffled.
     """
     sent = docs.sparkSession.sparkContext.broadcast(weights)
@@ -236,16 +298,23 @@ def license_statements(docs: DataFrame, weights: np.ndarray, text: str = "text")
     return docs.select(*carried, text).mapInArrow(scan, schema)
 
 
-def ordinary_paragraphs(docs: DataFrame, most: int = SAMPLE_PARAGRAPHS, text: str = "text") -> list[str]:
-    """At most `most` paragraphs of the corpus that mention no licence, as examples of other text."""
-    lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).where(r"line rlike '\\S'")
-    notice = "(?i)licen[sc]e|copyright|permission|redistribut|creative commons"
-    return [row["line"][:2000] for row in lines.where(~F.col("line").rlike(notice)).limit(most).collect()]
+def ordinary_passages(docs: DataFrame, most: int = SAMPLE_PASSAGES, text: str = "text") -> list[str]:
+    """At most `most` passages of corpus lines without the words of licences, as examples of other text.
+
+    The lines are drawn by their hash from all documents, so neither order nor partitions matter. Of a
+    line longer than the widest window the classifier learns one window, as it reads no longer ones.
+    """
+    notice = "(?i)licen[sc]e|copyright|permission|redistribut|creative commons|public domain|cc0"
+    lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).where(r"line rlike '\\S'").where(~F.col("line").rlike(notice))
+    parts, widest = F.split(F.trim("line"), r"\s+"), WINDOWS[-1]
+    start = F.pmod(F.xxhash64("line"), F.greatest(F.lit(1), F.size(parts) - widest + 1)).cast("int") + 1
+    drawn = lines.select(F.array_join(F.slice(parts, start, widest), " ").alias("passage"), F.xxhash64(F.lit(1), "line").alias("draw"))
+    return [row["passage"] for row in drawn.orderBy("draw", "passage").limit(most).collect()]
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements of every document: how many, their families, and where they stand."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    found = license_statements(docs, train_classifier(ordinary_paragraphs(docs)))
+    found = license_statements(docs, train_classifier(ordinary_passages(docs)))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_statements"),
                         F.array_sort(F.array_distinct("licenses.family")).alias("families"), "licenses")
