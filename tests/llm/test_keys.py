@@ -2,7 +2,11 @@
 
 import json
 import random
+from itertools import zip_longest
 
+import pytest
+
+from tidewater.llm import hamming_search
 from tidewater.llm.components import connected_components
 from tidewater.llm.hamming_search import nearest_codes, sign_codes
 from tidewater.llm.tool_calls import dependency_levels, link_tool_calls
@@ -15,25 +19,33 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert found == {**{k: 0 for k in range(51)}, **{k: 100 for k in range(100, 140)}, 200: 200, 201: 200, 202: 200}
 
 
-def test_nearest_codes_equal_full_scan(spark):
-    rng = random.Random(3)
-    codes = [(k, rng.getrandbits(64) - 2**63) for k in range(800)] + [(1000 + k, 5) for k in range(300)]
-    frame = spark.createDataFrame(codes + codes[:5], "id bigint, code bigint")
+@pytest.mark.parametrize("width", [1, 3])
+def test_nearest_codes_equal_full_scan(spark, monkeypatch, width):
+    rng = random.Random(width)
+    word = lambda: rng.getrandbits(64) - 2**63
+    centre = [word() for _ in range(width)]
+    codes = [(k, [w ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for w in centre] if k % 3 else [word() for _ in range(width)])
+             for k in range(800)] + [(1000 + k, [5]) for k in range(300)]
+    frame = spark.createDataFrame(codes + codes[:5], "id bigint, code array<bigint>")
     queries = frame.where("id % 100 = 0")
-    found = {}
-    for r in nearest_codes(frame, queries, 7).collect():
-        found.setdefault(r.query_id, []).append((r.place, r.distance, r.id))
-    for key, code in codes:
-        if key % 100 == 0:
-            near = sorted((((code ^ other) & (2**64 - 1)).bit_count(), k) for k, other in codes)[:7]
-            assert sorted(found[key]) == [(i + 1, *pair) for i, pair in enumerate(near)]
+    distance = lambda a, b: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip_longest(a, b, fillvalue=0))
+    expected = {(key, i + 1, *pair) for key, code in codes if key % 100 == 0
+                for i, pair in enumerate(sorted((distance(code, other), k) for k, other in codes)[:7])}
+    for size in (hamming_search.INDEX_CODES, 150):
+        monkeypatch.setattr(hamming_search, "INDEX_CODES", size)
+        found = [(r.query_id, r.place, r.distance, r.id) for r in nearest_codes(frame, queries, 7).collect()]
+        assert len(found) == len(expected) and set(found) == expected
     assert nearest_codes(frame.limit(0), queries).isEmpty() and nearest_codes(frame, queries.limit(0)).isEmpty()
+    assert nearest_codes(frame.where("id < 3"), queries.where("id = 0"), 7).count() == 3
 
 
 def test_sign_codes(spark):
-    rows = [(1, [1.0, -1.0, 0.5]), (2, None), (None, [1.0]), (3, []), (4, [None, 2.0])]
+    wide = [1.0 if k % 5 == 0 else -1.0 for k in range(384)]
+    rows = [(1, [1.0, -1.0, 0.5]), (2, None), (None, [1.0]), (3, []), (4, [None, 2.0]), (5, wide)]
     found = sign_codes(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
-    assert {r.id: r.code for r in found} == {1: 5, 3: 0, 4: 2}
+    signs = sum(1 << k for k in range(0, 384, 5))
+    assert {r.id: sum((w & (2**64 - 1)) << 64 * k for k, w in enumerate(r.code)) for r in found} == {1: 5, 3: 0, 4: 2, 5: signs}
+    assert {r.id: len(r.code) for r in found} == {1: 1, 3: 1, 4: 1, 5: 6}
 
 
 def test_cascade_is_exact_over_its_universe(spark):
