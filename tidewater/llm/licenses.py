@@ -301,15 +301,17 @@ def license_statements(docs: DataFrame, weights: np.ndarray, text: str = "text")
 def ordinary_passages(docs: DataFrame, most: int = SAMPLE_PASSAGES, text: str = "text") -> list[str]:
     """At most `most` passages of corpus lines without the words of licences, as examples of other text.
 
-    The lines are drawn by their hash from all documents, so neither order nor partitions matter. Of a
-    line longer than the widest window the classifier learns one window, as it reads no longer ones.
+    All lines of all documents are dealt by hash into `most` lots, and one line is drawn from each, so
+    neither order nor partitions matter and only the drawn ones reach the driver. Of a line longer than
+    the widest window the classifier learns one window, as it reads no longer ones.
     """
     notice = "(?i)licen[sc]e|copyright|permission|redistribut|creative commons|public domain|cc0"
     lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).where(r"line rlike '\\S'").where(~F.col("line").rlike(notice))
     parts, widest = F.split(F.trim("line"), r"\s+"), WINDOWS[-1]
     start = F.pmod(F.xxhash64("line"), F.greatest(F.lit(1), F.size(parts) - widest + 1)).cast("int") + 1
-    drawn = lines.select(F.array_join(F.slice(parts, start, widest), " ").alias("passage"), F.xxhash64(F.lit(1), "line").alias("draw"))
-    return [row["passage"] for row in drawn.orderBy("draw", "passage").limit(most).collect()]
+    ticket = F.struct(F.xxhash64(F.lit(1), "line").alias("draw"), F.array_join(F.slice(parts, start, widest), " ").alias("passage"))
+    drawn = lines.groupBy(F.pmod(F.xxhash64(F.lit(2), "line"), F.lit(most)).alias("lot")).agg(F.min(ticket).alias("ticket"))
+    return sorted(row["passage"] for row in drawn.select("ticket.passage").collect())
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
