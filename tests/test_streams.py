@@ -75,6 +75,14 @@ def test_late_rows_and_restart(spark):
     assert got == [("2025-09-01 10:00:00", 4), ("2025-09-01 11:00:00", 2)]
 
 
+def test_call_count_keeps_its_state_in_one_partition(spark):
+    base = fresh_dir()
+    codes = spark.createDataFrame([("ARR", "Arrest")], "disposition_code string, description string")
+    write_batches(spark, FileTransport(f"{base}/feed"), call_batches(SEVEN_BATCHES[:1]), ENVELOPE)
+    query = run_calls(spark, f"{base}/feed", codes, f"{base}/out", f"{base}/checkpoint")
+    assert {state["numShufflePartitions"] for state in query.lastProgress["stateOperators"]} == {1}
+
+
 def staged_feed(spark, table, tables_dir, chunks):
     """The rows of a feed table written as ``chunks`` files in offset order."""
     rows = load(spark, tables_dir, table)
