@@ -115,6 +115,19 @@ def test_damaged_messages_are_kept_with_their_raw_bytes(spark, sf0001):
     assert sorted(map(tuple, good.collect())) == sorted(map(tuple, entries.collect()))
 
 
+def test_messages_are_stored_without_sorting_them(spark, sf0001, monkeypatch):
+    decode, files = transit_messages.decode_with_raw, []
+
+    def watched(messages):
+        files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return decode(messages)
+
+    monkeypatch.setattr(transit_messages, "decode_with_raw", watched)
+    transit_messages.store_messages(transit_feed(spark, sf0001), f"{tempfile.mkdtemp(prefix='tidewater-test-')}/messages")
+    # Spark sorts a task's rows once they need more files than it may keep open; there are four outcomes.
+    assert files[0] > 4
+
+
 def test_no_messages_make_an_empty_table(spark, sf0001):
     folder = f"{tempfile.mkdtemp(prefix='tidewater-test-')}/messages"
     transit_messages.store_messages(transit_feed(spark, sf0001).limit(0), folder)
