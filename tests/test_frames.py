@@ -4,6 +4,7 @@ that keeps damaged ones.  All messages are made up for the tests."""
 import math
 import os
 import random
+import re
 import struct
 import tempfile
 
@@ -151,3 +152,28 @@ def test_decoding_runs_no_python(spark, sf0001, capsys):
     for rows in (arrivals.decode_arrivals(frames), transit_messages.decode_with_raw(transit_feed(spark, sf0001))):
         plan = plan_of(rows.where("topic != ''"), capsys)
         assert "Generate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_decoding_is_compiled(spark, capsys):
+    many = [(f"field{k}", "nullable_int") for k in range(20)]
+    text = F.col("id").cast("string")
+    messages = spark.range(3).select(text.alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                     text.cast("binary").alias("key"), text.cast("binary").alias("value"))
+    for rows in (transit_messages.decode_with_raw(messages), avro.decode_frames(messages, ["offset"], {"value": {9: many}})):
+        # A lambda function is interpreted for every row; Java does not compile methods of 8000 bytes or more.
+        assert "transform(" not in plan_of(rows, capsys)
+        rows.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
+
+
+def test_missing_parts_and_repeated_messages(spark, sf0001):
+    entry = transit_feed(spark, sf0001).where("offset % 9 != 4 and topic like '%turnstile%'").first()
+    rows = [("t", 0, 1, entry.key, entry.value), ("t", 0, 1, entry.key, entry.value), ("t", 0, 2, None, entry.value),
+            (None, None, None, entry.key, None), ("t", 0, 3, None, None), ("t", 0, 4, entry.value, entry.key)]
+    feed = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary")
+    found = transit_messages.decode_with_raw(feed).collect()
+    assert [r.outcome for r in found] == ["ok", "ok", "bad_frame", "bad_frame", "bad_frame", "unknown_schema"]
+    assert found[0] == found[1] and found[0].station_id is not None and found[0].key is None
+    assert all(r.key_ts is None and r.station_id is None for r in found[2:])
+    assert [(r.key, r.value) for r in found[2:]] == [(r[3], r[4]) for r in rows[2:]]

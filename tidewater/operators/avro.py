decode_turnstile_weather_messages: read Avro fields in compiled columns

Symptom: Decoding framed Avro messages took most of the query's CPU time, more than encoding and storing them.
Evidence: A CPU profile showed nested lambda functions, which Spark interprets for every row, copying the values of each field many times.
Fix: Each field is now read by plain columns, one step after the other, which Spark compiles; only numbers longer than a byte still use a lambda.
Effect: at 1 GB of input CPU 1792 -> 1167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 145 -> 107 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8125 -> 5172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.79 GB, longest task 203 -> 146 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1297 -> 969 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 106 -> 76 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,14 +7,15 @@ byte length and UTF-8 bytes, and a ``[null, T]`` union a varint branch index
 (0 null, 1 value) then T.
 
 Where a field starts depends on the lengths before it.  A record is therefore
-read as a chain: each field yields its value and the position behind it, and
-the next field reads on from there.  A field that cannot be read yields no
-position, so everything behind it is unreadable too.
+read as a chain of columns: each field yields its value and the position behind
+it, and the next field reads on from there.  A field that cannot be read yields
+no position, so everything behind it is unreadable too.  Plain columns let Spark
+compile each step; nested lambda functions would be interpreted for every row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,97 +106,88 @@ def with_frame(df: DataFrame, fields: Sequence[Field], schema_id: int, out: str)
 _VARINT = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _read(value: Column, end: Column) -> Column:
-    return F.struct(value.alias("value"), end.cast("int").alias("end"))
-
-
 def _number(digits: Column) -> Column:
     """The unsigned integer that hex digits write."""
     return F.conv(digits, 16, 10).cast("long")
 
 
-def _read_long(frame: Column, at: Column) -> Column:
-    def value(digits: Column) -> Column:
-        places = F.sequence(F.length(digits) - 1, F.lit(1), F.lit(-2))
-        bits = F.aggregate(places, F.lit(0).cast("long"), lambda bits, place: F.shiftleft(bits, 7).bitwiseOR(
-            _number(F.substring(digits, place, F.lit(2))).bitwiseAND(F.lit(127))))
-        whole = _let(bits, lambda n: F.shiftrightunsigned(n, 1).bitwiseXOR(-n.bitwiseAND(F.lit(1).cast("long"))))
-        return F.when(digits != "", _read(whole, at + F.length(digits) / 2))
-
-    return _let(F.regexp_extract(F.hex(F.substring(frame, at + 1, F.lit(10))), _VARINT, 0), value)
+# The readers below read a value at the position in column _at and add it as
+# column _value, and move _at behind it, or to null if there is no such value.
 
 
-def _read_int(frame: Column, at: Column) -> Column:
-    return _let(_read_long(frame, at), lambda got: F.when(got["value"].between(*INT_RANGE),
-                                                          _read(got["value"].cast("int"), got["end"])))
+def _read_long(rows: DataFrame, frame: Column) -> DataFrame:
+    digits, bits, at = F.col("_digits"), F.col("_bits"), F.col("_at")
+    rows = rows.withColumn("_digits", F.regexp_extract(F.hex(F.substring(frame, at + 1, F.lit(10))), _VARINT, 0))
+    # Most varints are lengths, branches and small numbers of one byte, so only longer ones are put together byte by byte.
+    places = F.sequence(F.length(digits) - 1, F.lit(1), F.lit(-2))
+    longer = F.aggregate(places, F.lit(0).cast("long"), lambda bits, place: F.shiftleft(bits, 7).bitwiseOR(
+        _number(F.substring(digits, place, F.lit(2))).bitwiseAND(F.lit(127))))
+    rows = rows.withColumn("_bits", F.when(F.length(digits) == 2, _number(digits)).when(digits != "", longer))
+    return rows.withColumns({"_value": F.shiftrightunsigned(bits, 1).bitwiseXOR(-bits.bitwiseAND(F.lit(1).cast("long"))),
+                             "_at": F.when(digits != "", at + F.shiftright(F.length(digits), 1))})
 
 
-def _read_string(frame: Column, at: Column) -> Column:
-    def text(size: Column) -> Column:
-        fits = (size["value"] >= 0) & (size["value"] <= F.length(frame) - size["end"])
-        read = _let(F.substring(frame, size["end"] + 1, size["value"].cast("int")).cast("string"),
-                    lambda s: F.when(F.is_valid_utf8(s), _read(s, size["end"] + size["value"])))
-        return F.when(fits, read)
+def _read_int(rows: DataFrame, frame: Column) -> DataFrame:
+    fits = F.col("_value").between(*INT_RANGE)
+    return _read_long(rows, frame).withColumns({"_value": F.when(fits, F.col("_value").cast("int")), "_at": F.when(fits, F.col("_at"))})
 
-    return _let(_read_long(frame, at), text)
 
+def _read_string(rows: DataFrame, frame: Column) -> DataFrame:
+    size, at = F.col("_value"), F.col("_at")
+    fits = (size >= 0) & (size <= F.length(frame) - at)
+    text = F.when(fits, F.substring(frame, at + 1, size.cast("int")).cast("string"))
+    return _read_long(rows, frame).withColumns({"_value": text, "_at": F.when(F.is_valid_utf8(text), at + size.cast("int"))})
 
-def _read_double(frame: Column, at: Column) -> Column:
-    def value(digits: Column) -> Column:
-        sign = F.when(digits.substr(1, 1) >= "8", -1.0).otherwise(1.0)
-        exponent = _number(digits.substr(1, 3)).bitwiseAND(F.lit(2047))
-        fraction = _number(digits.substr(4, 13)).cast("double")
-        size = (F.when((exponent == 2047) & (fraction == 0), float("inf")).when(exponent == 2047, float("nan"))
-                .when(exponent == 0, fraction * F.pow(F.lit(2.0), F.lit(-1074)))
-                .otherwise((fraction * F.pow(F.lit(2.0), F.lit(-52)) + 1) * F.pow(F.lit(2.0), exponent - 1023)))
-        return F.when(F.length(digits) == 16, _read(sign * size, at + 8))
 
-    return _let(_reversed_bytes(F.hex(F.substring(frame, at + 1, F.lit(8)))), value)
+def _read_double(rows: DataFrame, frame: Column) -> DataFrame:
+    digits, at = F.col("_digits"), F.col("_at")
+    sign = F.when(digits.substr(1, 1) >= "8", -1.0).otherwise(1.0)
+    exponent = _number(digits.substr(1, 3)).bitwiseAND(F.lit(2047))
+    fraction = _number(digits.substr(4, 13)).cast("double")
+    size = (F.when((exponent == 2047) & (fraction == 0), float("inf")).when(exponent == 2047, float("nan"))
+            .when(exponent == 0, fraction * F.pow(F.lit(2.0), F.lit(-1074)))
+            .otherwise((fraction * F.pow(F.lit(2.0), F.lit(-52)) + 1) * F.pow(F.lit(2.0), exponent - 1023)))
+    whole = F.length(digits) == 16
+    rows = rows.withColumn("_digits", _reversed_bytes(F.hex(F.substring(frame, at + 1, F.lit(8)))))
+    return rows.withColumns({"_value": F.when(whole, sign * size), "_at": F.when(whole, at + 8)})
 
 
 _READERS = {"int": _read_int, "long": _read_long, "string": _read_string, "double": _read_double}
 
 
-def _read_field(frame: Column, at: Column, kind: str) -> Column:
+def _read_field(rows: DataFrame, frame: Column, kind: str) -> DataFrame:
     base = kind.removeprefix("nullable_")
     if base == kind:
-        return _READERS[kind](frame, at)
-    return _let(_read_long(frame, at), lambda branch: F.when(
-        branch["value"] == 0, _read(F.lit(None).cast(_DDL[base]), branch["end"])).when(
-        branch["value"] == 1, _READERS[base](frame, branch["end"])))
+        return _READERS[kind](rows, frame)
+    branch, at = F.col("_value"), F.col("_at")
+    rows = _read_long(rows, frame).withColumns({"_behind_null": F.when(branch == 0, at), "_at": F.when(branch == 1, at)})
+    return _READERS[base](rows, frame).withColumn("_at", F.coalesce("_at", "_behind_null"))
 
 
-def decoded(frame: str, records: Mapping[int, Sequence[Field]]) -> Column:
-    """The record of a frame column, by the schema id that the frame names.
+def decoded(rows: DataFrame, frame: str, records: Mapping[int, Sequence[Field]], out: str) -> DataFrame:
+    """Add column ``out``: the record of a frame column, by the schema id that the frame names.
 
     A struct of outcome and the fields of all ``records``.  outcome is 'ok',
     'bad_frame' (no frame, or no byte 0 first), 'unknown_schema' (an id that
     is not in ``records``) or 'bad_body' (the rest is not exactly one record);
     fields are null unless it is 'ok' and the record has them.
     """
-    source = F.col(frame)
+    source, columns = F.col(frame), rows.columns
     kinds = {name: _DDL[kind.removeprefix("nullable_")] for fields in records.values() for name, kind in fields}
-
-    def walk(fields: Sequence[Field], at: Column, values: dict[str, Column]) -> Column:
-        if not fields:
-            found = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]
-            return F.when(at == F.length(source), F.struct(*found))
-        (name, kind), *rest = fields
-        return _let(_read_field(source, at, kind), lambda got: walk(rest, got["end"], values | {name: got["value"]}))
-
-    schema_id = _number(F.hex(F.substring(source, 2, 4)))
-    body = F.lit(None)
-    for known, fields in records.items():
-        body = F.when(schema_id == known, walk(fields, F.lit(5), {})).otherwise(body)
     framed = F.coalesce((F.length(source) >= 5) & (F.hex(F.substring(source, 1, 1)) == "00"), F.lit(False))
-    return _let(F.when(framed, body), lambda record: F.struct(
-        F.when(~framed, "bad_frame").when(~schema_id.isin(*records), "unknown_schema")
-        .when(record.isNull(), "bad_body").otherwise("ok").alias("outcome"), *[record[name].alias(name) for name in kinds]))
+    rows = rows.withColumn("_schema", F.when(framed, _number(F.hex(F.substring(source, 2, 4))))).withColumn("_whole", F.lit(False))
+    values: dict[str, list[Column]] = {name: [] for name in kinds}
+    for known, fields in records.items():
+        # Frames of other schemas have no position here, so nothing is read from them.
+        rows = rows.withColumn("_at", F.when(F.col("_schema") == known, F.lit(5)))
+        for name, kind in fields:
+            rows = _read_field(rows, source, kind).withColumnRenamed("_value", f"_{known}_{name}")
+            values[name].append(F.col(f"_{known}_{name}").cast(kinds[name]))
+        rows = rows.withColumn("_whole", F.col("_whole") | F.coalesce(F.col("_at") == F.length(source), F.lit(False)))
+    outcome = (F.when(F.col("_schema").isNull(), "bad_frame").when(~F.col("_schema").isin(*records), "unknown_schema")
+               .when(~F.col("_whole"), "bad_body").otherwise("ok"))
+    found = [F.when(F.col("_whole"), F.coalesce(*several)).alias(name) for name, several in values.items()]
+    return rows.select(*columns, F.struct(outcome.alias("outcome"), *found).alias(out))
 
 
 def decode_frames(df: DataFrame, keep: Sequence[str], frames: Mapping[str, Mapping[int, Sequence[Field]]]) -> DataFrame:
@@ -205,9 +197,12 @@ def decode_frames(df: DataFrame, keep: Sequence[str], frames: Mapping[str, Mappi
     first one that is not 'ok', in the order of ``frames``, and every field is
     null unless all are.
     """
-    # Inside a generator a frame is decoded once: filters and columns that use the result stay above it.
-    read = F.struct(*[decoded(column, records).alias(column) for column, records in frames.items()])
-    rows = df.select(*[F.col(name) for name in keep], F.explode(F.array(read)).alias("_read"))
+    rows = df.select(*dict.fromkeys([*keep, *frames]))
+    for column, records in frames.items():
+        rows = decoded(rows, column, records, f"_read_{column}")
+    # Behind a generator a frame is decoded once: filters and columns that use the result stay above it.
+    read = F.struct(*[F.col(f"_read_{column}").alias(column) for column in frames])
+    rows = rows.select(*keep, F.explode(F.array(read)).alias("_read"))
     outcome = F.lit("ok")
     for column in reversed(frames):
         one = F.col(f"_read.{column}.outcome")
