@@ -159,7 +159,8 @@ def test_decoding_is_compiled(spark, capsys):
     text = F.col("id").cast("string")
     messages = spark.range(3).select(text.alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
                                      text.cast("binary").alias("key"), text.cast("binary").alias("value"))
-    for rows in (transit_messages.decode_with_raw(messages), avro.decode_frames(messages, ["offset"], {"value": {9: many}})):
+    for rows in (transit_messages.decode_with_raw(messages), arrivals.decode_arrivals(messages),
+                 avro.decode_frames(messages, ["offset"], {"value": {9: many}})):
         # A lambda function is interpreted for every row; Java does not compile methods of 8000 bytes or more.
         assert "transform(" not in plan_of(rows, capsys)
         rows.explain("codegen")
